@@ -98,3 +98,29 @@ def micros(ts: str | Column) -> Column:
     """Microseconds since the epoch of a timestamp taken as written (no zone shift)."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.unix_micros(c.cast(T.TimestampType()))
+
+
+def half_up_ratio(numerator: str | Column, denominator: str | Column, scale: int) -> Column:
+    """``numerator / denominator`` rounded half away from zero to ``scale`` places, as double.
+
+    Both inputs are integers (counts, or sums in the smallest unit); the
+    rounding is done in exact integer arithmetic, so no intermediate decimal
+    or floating-point rounding can move a value across a .5 boundary.
+    NULL when the denominator is 0 or NULL.
+    """
+    n = F.col(numerator) if isinstance(numerator, str) else numerator
+    d = F.col(denominator) if isinstance(denominator, str) else denominator
+    n = n.cast("decimal(38,0)")
+    d = F.nullif(d, F.lit(0)).cast("decimal(38,0)")
+    factor = 10 ** scale
+    scaled = F.abs(n) * F.lit(2 * factor) + d
+    q = F.floor(scaled / (F.lit(2) * d).cast("decimal(38,0)"))
+    # floor of a decimal quotient can round up at the last kept digit; correct it exactly
+    q = F.when(q * F.lit(2) * d > scaled, q - 1).otherwise(q)
+    return (F.signum(n) * q / F.lit(factor)).cast(T.DoubleType())
+
+
+def percent(part: str | Column, total: str | Column, scale: int = 1) -> Column:
+    """``part * 100 / total`` rounded half-up; NULL when total is 0."""
+    p = F.col(part) if isinstance(part, str) else part
+    return half_up_ratio(p * F.lit(100), total, scale)

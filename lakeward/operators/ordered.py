@@ -97,3 +97,23 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
               .where(F.col(rank_col) <= k))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number all rows 1..n in ``order`` without moving them into one task.
+
+    The rows are range-partitioned and sorted; each row's rank is its
+    position inside its range partition plus the number of rows in the
+    partitions before it. The offset table has one row per partition (a
+    size fixed by configuration), so it is broadcast. ``order`` must end in
+    a unique key.
+    """
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    sizes = ordered.groupBy("_part").agg(F.count("*").alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_part").orderBy(*order)
+    return (ordered.withColumn("_local", F.row_number().over(local))
+                   .join(F.broadcast(offsets), "_part")
+                   .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
+                   .drop("_part", "_local", "_offset"))
