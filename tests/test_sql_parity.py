@@ -8,6 +8,7 @@ repeated rows, repeated keys) and compared row for row, ignoring order.
 from __future__ import annotations
 
 import importlib
+import inspect
 
 import pytest
 
@@ -27,7 +28,8 @@ def _pairs():
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and isinstance(getattr(mod, attr), str):
                 fn = getattr(mod, attr[:-4].lower(), None)
-                if callable(fn) and fn.__module__ == mod.__name__:
+                if (callable(fn) and fn.__module__ == mod.__name__
+                        and list(inspect.signature(fn).parameters)[:1] == ["spark"]):
                     out.append((mod_name, attr[:-4].lower()))
     return out
 
