@@ -26,7 +26,7 @@ def _pairs():
         except ImportError:
             continue
         for attr in sorted(dir(mod)):
-            if attr.endswith("_SQL") and isinstance(getattr(mod, attr), str):
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(getattr(mod, attr), str):
                 fn = getattr(mod, attr[:-4].lower(), None)
                 if (callable(fn) and fn.__module__ == mod.__name__
                         and list(inspect.signature(fn).parameters)[:1] == ["spark"]):
