@@ -21,6 +21,8 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
+    if hasattr(value, "asDict"):  # Spark struct rows compare like DuckDB structs
+        value = value.asDict()
     if isinstance(value, float):
         if math.isnan(value):
             return None

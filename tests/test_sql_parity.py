@@ -15,7 +15,7 @@ import pytest
 from compare import assert_same, duck
 
 MODULES = ["orders", "factory", "machine_time", "loading", "constraints", "privileges",
-           "tags", "policies", "audit", "discovery", "lineage", "sharing"]
+           "tags", "policies", "audit", "incremental", "discovery", "lineage", "sharing"]
 
 
 def _pairs():
