@@ -133,3 +133,34 @@ def record_read(spark: SparkSession, user: str, obj: str, allowed: bool, detail:
     now = dt.datetime.now(dt.timezone.utc)
     row = spark.createDataFrame([(now, user, "governedRead", obj, allowed, detail)], AUDIT_TRAIL_SCHEMA)
     row.write.mode("append").format("parquet").saveAsTable(table)
+
+
+def upsert_partitions(batch: DataFrame, target: str, key: str, order_col: str, partition_col: str) -> DataFrame:
+    """Merge ``batch`` into the keyed Parquet table at ``target``, touching only its partitions.
+
+    Keeps, per ``key``, the row with the greatest ``order_col`` among the
+    stored and the incoming rows. Only the partitions the batch touches are
+    read and rewritten (dynamic partition overwrite), so the cost follows
+    the batch, not the table. Replaying a batch gives the same table. Rows
+    of one key must always fall in the same partition.
+    """
+    from pyspark.errors import AnalysisException
+
+    from lakeward.operators.latest import latest_by
+    from lakeward.session import checkpoint_dir
+
+    spark = batch.sparkSession
+    checkpoint_dir(spark)
+    parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not parts:
+        return batch
+    merged = batch
+    try:
+        stored = spark.read.parquet(target).where(F.col(partition_col).isin(parts))
+        merged = merged.unionByName(stored.select(*batch.columns))
+    except AnalysisException:
+        pass
+    merged = latest_by(merged, key, order_col, [c for c in batch.columns if c != key]).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(partition_col).parquet(target))
+    return merged

@@ -14,15 +14,19 @@ import pytest
 
 from compare import assert_same, duck
 
-MODULES = ["orders", "factory", "machine_time", "loading", "constraints", "privileges",
+MODULES = ["streaming.readings", "streaming.alerts", "streaming.audit_feed", "orders", "factory", "machine_time", "loading", "constraints", "privileges",
            "tags", "policies", "audit", "incremental", "discovery", "lineage", "sharing"]
 
 
+def _qualified(mod_name: str) -> str:
+    return f"lakeward.{mod_name}" if "." in mod_name else f"lakeward.plans.{mod_name}"
+
+
 def _pairs():
     out = []
     for mod_name in MODULES:
         try:
-            mod = importlib.import_module(f"lakeward.plans.{mod_name}")
+            mod = importlib.import_module(_qualified(mod_name))
         except ImportError:
             continue
         for attr in sorted(dir(mod)):
@@ -40,6 +44,6 @@ def test_matches_reference_sql(spark, mod_name, job, folder):
     import os
     from conftest import data_root
     base = os.path.join(data_root(), folder)
-    mod = importlib.import_module(f"lakeward.plans.{mod_name}")
+    mod = importlib.import_module(_qualified(mod_name))
     con = duck(base)
     assert_same(getattr(mod, job)(spark, base), con, getattr(mod, job.upper() + "_SQL"))
