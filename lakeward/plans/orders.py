@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.functions.columns import net_amount
+from lakeward.functions.columns import half_up_ratio
 from lakeward.functions.identity import segment_predicate
 from lakeward.operators.ordered import top_k
 from lakeward.sources.sinks import publish_view, record_lineage, write_table
@@ -24,34 +24,60 @@ SEGMENT_VIEW = "segment_revenue_view"
 SEGMENT_VIEW_COMMENT = "Order summary rolled up to market segments, revenue rounded again after summing."
 
 
+def net_units(price: str, discount: str):
+    """``price * (1 - discount)`` exactly, in units of 1/10,000, as a long.
+
+    Price and discount carry at most two decimals, so both become exact
+    integers (cents, percent) and their product is exact; sums of longs stay
+    on the fast fixed-width path that wide decimals would leave.
+    """
+    cents = F.round(F.col(price) * 100).cast("long")
+    pct = F.round(F.col(discount) * 100).cast("long")
+    return cents * (F.lit(100) - pct)
+
+
+def units_to_money(units):
+    """Units of 1/10,000 rounded half-up to cents, as a double."""
+    return half_up_ratio(units, F.lit(100), 0) / 100
+
+
 def order_summary(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                   lineitem: DataFrame) -> DataFrame:
     """One row per customer with joined line items.
 
-    Line items are joined to their order and aggregated per customer first;
-    only the per-customer result meets ``customer`` and ``nation``, so the
-    dimension joins see one row per customer instead of one per line item.
-    All joins are inner: customers without joined line items, and rows with
-    unknown keys, drop out.
+    Line items are joined to their order and aggregated per customer before
+    any dimension join, so ``customer`` and ``nation`` meet one row per
+    customer. The distinct counts run as three plain aggregations instead of
+    one four-way row expansion: orders are counted as per-order groups (an
+    order belongs to one customer), suppliers and parts as distinct
+    (customer, key) pairs. The three branches share the scan and the join
+    input shuffles (Spark reuses identical exchanges). All joins are inner:
+    customers without joined line items, and rows with unknown keys, drop out.
     """
     lines = lineitem.select("l_orderkey", "l_suppkey", "l_partkey", "l_quantity",
-                            net_amount("l_extendedprice", "l_discount").alias("net"))
+                            net_units("l_extendedprice", "l_discount").alias("units"))
     ords = orders.select("o_orderkey", "o_custkey")
-    per_customer = (lines.join(ords, lines.l_orderkey == ords.o_orderkey)
-                         .groupBy("o_custkey")
-                         .agg(F.countDistinct("o_orderkey").alias("order_count"),
-                              F.sum("net").alias("net"),
-                              F.sum("l_quantity").alias("total_quantity"),
-                              F.countDistinct("l_suppkey").alias("distinct_suppliers"),
-                              F.countDistinct("l_partkey").alias("distinct_parts")))
+    joined = lines.join(ords, lines.l_orderkey == ords.o_orderkey)
+    per_order = (joined.groupBy("o_custkey", "o_orderkey")
+                       .agg(F.sum("units").alias("units"), F.sum("l_quantity").alias("quantity")))
+    per_customer = (per_order.groupBy("o_custkey")
+                             .agg(F.count("*").alias("order_count"), F.sum("units").alias("units"),
+                                  F.sum("quantity").alias("total_quantity")))
+    suppliers = (joined.select("o_custkey", "l_suppkey").where(F.col("l_suppkey").isNotNull()).distinct()
+                       .groupBy("o_custkey").agg(F.count("*").alias("distinct_suppliers")))
+    parts = (joined.select("o_custkey", "l_partkey").where(F.col("l_partkey").isNotNull()).distinct()
+                   .groupBy("o_custkey").agg(F.count("*").alias("distinct_parts")))
+    measures = (per_customer.join(suppliers, "o_custkey", "left").join(parts, "o_custkey", "left")
+                            .select("o_custkey", "order_count", "units", "total_quantity",
+                                    F.coalesce("distinct_suppliers", F.lit(0)).alias("distinct_suppliers"),
+                                    F.coalesce("distinct_parts", F.lit(0)).alias("distinct_parts")))
     cust = customer.select("c_custkey", "c_name", "c_mktsegment", "c_nationkey")
     nat = nation.select("n_nationkey", F.col("n_name").alias("nation"))
-    return (per_customer.join(cust, per_customer.o_custkey == cust.c_custkey)
-                        .join(nat, cust.c_nationkey == nat.n_nationkey)
-                        .select("c_custkey", "c_name", "c_mktsegment", "nation",
-                                "order_count",
-                                F.round("net", 2).cast(T.DoubleType()).alias("net_revenue"),
-                                "total_quantity", "distinct_suppliers", "distinct_parts"))
+    return (measures.join(cust, measures.o_custkey == cust.c_custkey)
+                    .join(nat, cust.c_nationkey == nat.n_nationkey)
+                    .select("c_custkey", "c_name", "c_mktsegment", "nation", "order_count",
+                            units_to_money(F.col("units")).alias("net_revenue"),
+                            "total_quantity", "distinct_suppliers", "distinct_parts"))
 
 
 def _order_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
