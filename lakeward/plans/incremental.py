@@ -55,14 +55,17 @@ def land_audit(audit: DataFrame, target: str, batch_days: int = 7) -> DataFrame:
     order. Each batch is merged with what the target already holds for its
     dates (one row per event_id) and written over exactly those date
     partitions. A batch is committed by appending its number to
-    ``<target>_batches``; a restart skips committed batches, and rerunning
-    a batch rewrites the same rows.
+    ``<target>_batches``; a restart skips committed batches except the
+    newest one, which may have been landed while still filling and is merged
+    again. Rerunning a batch rewrites the same rows.
     """
     spark = audit.sparkSession
     checkpoint_dir(spark)
     log_path = target.rstrip("/") + "_batches"
     log = _exists(spark, log_path)
     done = {r.batch for r in log.select("batch").distinct().collect()} if log is not None else set()
+    # the newest committed batch may have been landed while still filling: merge it again
+    done.discard(max(done, default=None))
     numbered = audit.withColumn("_batch", batch_number(F.col("event_date"), batch_days))
     batches = sorted(r._batch for r in numbered.select("_batch").distinct().collect())
     for b in batches:
