@@ -137,16 +137,24 @@ def sensitive_tables(tags: DataFrame) -> DataFrame:
 
 
 def dashboard(audit: DataFrame, tags: DataFrame) -> DataFrame:
-    """Daily sensitive-table reads, permission changes and share creations (zeros kept)."""
+    """Daily sensitive-table reads, permission changes and share creations (zeros kept).
+
+    Only table-access events carry an object, so only they meet the
+    sensitive-table set; the other events never enter that join, which keeps
+    the many object-less events from piling onto one join key.
+    """
     events = (audit.select("event_id", "event_date", "action_name",
                            F.when(F.col("action_name").isin(*TABLE_ACTIONS), table_object()).alias("object"))
                    .dropDuplicates(["event_id"]))
-    sensitive = sensitive_tables(tags).withColumn("_sensitive", F.lit(True))
-    flagged = events.join(sensitive, "object", "left")
-    return (flagged.groupBy("event_date")
-                   .agg(count_if(F.col("_sensitive").isNotNull()).alias("sensitive_reads"),
-                        count_if(F.col("action_name") == "updatePermissions").alias("permission_changes"),
-                        count_if(F.col("action_name") == "createShare").alias("shares_created")))
+    per_day = (events.groupBy("event_date")
+                     .agg(count_if(F.col("action_name") == "updatePermissions").alias("permission_changes"),
+                          count_if(F.col("action_name") == "createShare").alias("shares_created")))
+    reads = (events.where(F.col("object").isNotNull())
+                   .join(sensitive_tables(tags), "object")
+                   .groupBy("event_date").agg(F.count("*").alias("sensitive_reads")))
+    return (per_day.join(reads, "event_date", "left")
+                   .select("event_date", F.coalesce("sensitive_reads", F.lit(0)).alias("sensitive_reads"),
+                           "permission_changes", "shares_created"))
 
 
 def audit_dashboard(spark: SparkSession, base: str) -> DataFrame:

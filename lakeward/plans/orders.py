@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from lakeward.functions.columns import half_up_ratio
 from lakeward.functions.identity import segment_predicate
-from lakeward.operators.ordered import top_k
+from lakeward.operators.ordered import global_rank, top_k
 from lakeward.sources.sinks import publish_view, record_lineage, write_table
 from lakeward.sources.tables import read_table
 
@@ -171,9 +171,8 @@ def segment_revenue(summary: DataFrame) -> DataFrame:
 
 
 def _rank_small(df: DataFrame, order) -> DataFrame:
-    """Rank a result that has one row per segment (a handful of rows)."""
-    from pyspark.sql import Window
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    """Rank an aggregated result 1..n without gathering it into one task."""
+    return global_rank(df, order, "rank")
 
 
 def revenue_by_segment(spark: SparkSession, base: str) -> DataFrame:
