@@ -242,7 +242,15 @@ HEALTH_MEASURES = ["sensor_warning_count", "sensor_critical_count", "error_event
 
 
 def reading_measures(readings: DataFrame) -> DataFrame:
-    cur = current_readings(readings, ["machine_id", "status"])
+    """Warning and critical counts per machine over current readings.
+
+    Raw readings (with received_at) are reduced to their current version
+    first; a warehouse table keyed by reading_id is already current.
+    """
+    if "received_at" in readings.columns:
+        cur = current_readings(readings, ["machine_id", "status"])
+    else:
+        cur = readings.select("machine_id", "status")
     s = label("status")
     return (cur.groupBy("machine_id")
                .agg(count_if(s == "warning").alias("sensor_warning_count"),

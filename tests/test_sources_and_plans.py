@@ -101,3 +101,26 @@ def test_row_filter_is_pushed_into_the_customer_scan(spark):
     df = orders.governed_order_summary(spark, _base())
     plan = _plan(df)
     assert "In(c_mktsegment, [AUTOMOBILE,BUILDING])" in plan
+
+
+def test_cross_source_health_matches_files_over_accepted_rows(spark):
+    from lakeward.plans.factory import health_summary
+    base = _base()
+    from_warehouse = loading.machine_health_from_warehouse(spark, base)
+    accepted = [loading.accepted_rows(read_factory(spark, base, n), n)
+                for n in ("sensor_readings", "production_events", "quality_inspections")]
+    local = health_summary(read_factory(spark, base, "machines"), *accepted)
+    assert spark_rows(from_warehouse) == spark_rows(local)
+
+
+def test_catalog_pushes_filter_and_grouped_count(spark):
+    url = jdbc.derby_memory_url("catalog_test")
+    loading.warehouse_load_factory(spark, _base(), url)
+    jdbc.register_catalog(spark, "plantwh", url)
+    counts = loading.grouped_count_in_warehouse(spark, "plantwh", "APP.SENSOR_READINGS", "machine_id",
+                                                {"status": "critical"})
+    plan = _plan(counts)
+    assert "PushedAggregates: [COUNT(*)]" in plan and "PushedGroupByExpressions: [machine_id]" in plan
+    accepted = loading.accepted_rows(read_factory(spark, _base(), "sensor_readings"), "sensor_readings")
+    want = accepted.where("status = 'critical'").groupBy("machine_id").count()
+    assert spark_rows(counts) == spark_rows(want)
