@@ -100,7 +100,7 @@ def governed_table_read(spark: SparkSession, table: DataFrame, table_full_name:
     """Read ``table`` as ``user``: access check, row filters on raw values, then masks.
 
     The access decision concerns one user and one table, so its single row
-    is collected to decide; table rows never reach the driver. Every read
+    is collected to decide; table rows never reach the Spark driver. Every read
     is recorded in the audit trail. When a privilege is missing the read is
     refused with ``AccessDenied`` (``on_denied="raise"``) or returns no rows
     (``on_denied="empty"``).
