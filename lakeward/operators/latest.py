@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def latest_by(df: DataFrame, key: str | Sequence[str], order_col: str,
@@ -41,6 +42,13 @@ def current_readings(readings: DataFrame, columns: Sequence[str] | None = None)
 
 
 def once_per(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Drop repeated deliveries where rows sharing ``key`` are identical copies."""
+    """Drop repeated deliveries where rows sharing ``key`` are identical copies.
+
+    Because copies are identical, a plain ``distinct`` over the projected
+    columns gives the same rows and runs as a hash aggregate; only columns
+    that cannot be grouped (maps) fall back to de-duplicating on the key.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    if any(isinstance(f.dataType, T.MapType) for f in df.schema.fields):
+        return df.dropDuplicates(keys)
+    return df.distinct()

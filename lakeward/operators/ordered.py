@@ -21,21 +21,39 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def with_neighbour(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column,
+def _bucketed(df: DataFrame, key: list[str], bucket: Column | str) -> tuple[DataFrame, str, bool]:
+    """The frame with its bucket column; an existing column is kept and reused as is.
+
+    Keys and buckets must be non-NULL. Stating that as a filter up front
+    lets both uses of the frame (rows and bucket edges) share one plan, so
+    the input is computed and shuffled once.
+    """
+    if isinstance(bucket, str):
+        data, name, added = df, bucket, False
+    else:
+        data, name, added = df.withColumn("_bucket", bucket), "_bucket", True
+    cond = F.col(name).isNotNull()
+    for k in key:
+        cond = cond & F.col(k).isNotNull()
+    return data.where(cond), name, added
+
+
+def with_neighbour(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column | str,
                    fields: Sequence[str], direction: str = "prev", alias: str = "nb") -> DataFrame:
     """Add struct column ``alias`` holding ``fields`` of the previous or next row.
 
     Rows are ordered by ``order`` (ascending, unique within a key) inside
     each ``key``. ``bucket`` must be monotone in the order (e.g. the day of
-    the first order column). The result is NULL for the first (prev) or last
-    (next) row of a key.
+    the first order column); pass the name of an existing column to keep it,
+    so that a following ordered step reuses the same partitioning. The
+    result is NULL for the first (prev) or last (next) row of a key.
     """
     key = list(key)
     order = list(order)
     fields = list(fields)
-    data = df.withColumn("_bucket", bucket)
+    data, b, added = _bucketed(df, key, bucket)
     carried = F.struct(*_cols(order), *_cols(fields))
-    w = Window.partitionBy(*key, "_bucket").orderBy(*_cols(order))
+    w = Window.partitionBy(*key, b).orderBy(*_cols(order))
     if direction == "prev":
         inner = F.lag(carried).over(w)
         edge = F.max(carried)
@@ -45,32 +63,33 @@ def with_neighbour(df: DataFrame, key: Sequence[str], order: Sequence[str], buck
     else:
         raise ValueError("direction must be 'prev' or 'next'")
     data = data.withColumn("_inner", inner)
-    edges = data.groupBy(*key, "_bucket").agg(edge.alias("_edge"))
-    wb = Window.partitionBy(*key).orderBy("_bucket")
+    edges = data.groupBy(*key, b).agg(edge.alias("_edge"))
+    wb = Window.partitionBy(*key).orderBy(b)
     shift = F.lag("_edge") if direction == "prev" else F.lead("_edge")
-    edges = edges.select(*key, "_bucket", shift.over(wb).alias("_across"))
-    joined = data.join(edges, key + ["_bucket"], "left")
-    return (joined.withColumn(alias, F.coalesce(F.col("_inner"), F.col("_across")))
-                  .drop("_inner", "_across", "_bucket"))
+    edges = edges.select(*key, b, shift.over(wb).alias("_across"))
+    joined = data.join(edges, key + [b], "left")
+    out = joined.withColumn(alias, F.coalesce(F.col("_inner"), F.col("_across"))).drop("_inner", "_across")
+    return out.drop("_bucket") if added else out
 
 
-def carry_forward(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column,
+def carry_forward(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column | str,
                   marker: str, alias: str) -> DataFrame:
     """Add ``alias``: the last non-NULL ``marker`` at or before each row of a key."""
     key = list(key)
     order = list(order)
-    data = df.withColumn("_bucket", bucket)
-    w = (Window.partitionBy(*key, "_bucket").orderBy(*_cols(order))
+    data, b, added = _bucketed(df, key, bucket)
+    w = (Window.partitionBy(*key, b).orderBy(*_cols(order))
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     data = data.withColumn("_inner", F.last(marker, ignorenulls=True).over(w))
     ordered_marker = F.when(F.col(marker).isNotNull(), F.struct(*_cols(order), F.col(marker).alias("_m")))
-    edges = data.groupBy(*key, "_bucket").agg(F.max(ordered_marker)["_m"].alias("_edge"))
-    wb = (Window.partitionBy(*key).orderBy("_bucket")
+    edges = data.groupBy(*key, b).agg(F.max(ordered_marker)["_m"].alias("_edge"))
+    wb = (Window.partitionBy(*key).orderBy(b)
                 .rowsBetween(Window.unboundedPreceding, -1))
-    edges = edges.select(*key, "_bucket", F.last("_edge", ignorenulls=True).over(wb).alias("_before"))
-    return (data.join(edges, key + ["_bucket"], "left")
-                .withColumn(alias, F.coalesce(F.col("_inner"), F.col("_before")))
-                .drop("_inner", "_before", "_bucket"))
+    edges = edges.select(*key, b, F.last("_edge", ignorenulls=True).over(wb).alias("_before"))
+    out = (data.join(edges, key + [b], "left")
+               .withColumn(alias, F.coalesce(F.col("_inner"), F.col("_before")))
+               .drop("_inner", "_before"))
+    return out.drop("_bucket") if added else out
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.columns import count_if, micros
+from lakeward.operators.latest import once_per
 from lakeward.operators.ordered import carry_forward, top_k, with_neighbour
 from lakeward.operators.tags import CURRENT_TAGS_SQL, current_tags
 from lakeward.sources.tables import read_table
@@ -51,7 +52,7 @@ def user_activity(audit: DataFrame, user: str, as_of: dt.date, days: int = 1, k:
     events = (audit.where(since(as_of, days) & (F.col("user_identity.email") == user))
                    .select("event_id", "event_time", F.col("user_identity.email").alias("user"),
                            "service_name", "action_name", "request_params")
-                   .dropDuplicates(["event_id"]))
+                   .transform(lambda d: once_per(d, "event_id")))
     return top_k(events, [F.col("event_time").desc(), F.col("event_id").asc()], k)
 
 
@@ -74,7 +75,7 @@ def catalog_actions(audit: DataFrame, service: str, actions, as_of: dt.date, day
                           & F.col("action_name").isin(*actions))
                    .select("event_id", "event_time", F.col("user_identity.email").alias("user"), "action_name",
                            param("full_name_arg").alias("object"))
-                   .dropDuplicates(["event_id"]))
+                   .transform(lambda d: once_per(d, "event_id")))
     return top_k(events, [F.col("event_time").desc(), F.col("event_id").asc()], k)
 
 
@@ -106,7 +107,7 @@ def access_counts(audit: DataFrame, catalog: str, schema: str, as_of: dt.date, d
     match = obj.startswith(f"{catalog}.{schema}.") if strict else obj.like(f"{catalog}.{schema}%")
     events = (audit.where(since(as_of, days) & (F.col("action_name") == "getTable") & match)
                    .select("event_id", obj.alias("object"), F.col("user_identity.email").alias("accessed_by"))
-                   .dropDuplicates(["event_id"]))
+                   .transform(lambda d: once_per(d, "event_id")))
     counted = events.groupBy("object", "accessed_by").agg(F.count("*").alias("access_count"))
     return top_k(counted, [F.col("access_count").desc(), F.col("object").asc(),
                            F.col("accessed_by").asc_nulls_last()], k)
@@ -145,7 +146,7 @@ def dashboard(audit: DataFrame, tags: DataFrame) -> DataFrame:
     """
     events = (audit.select("event_id", "event_date", "action_name",
                            F.when(F.col("action_name").isin(*TABLE_ACTIONS), table_object()).alias("object"))
-                   .dropDuplicates(["event_id"]))
+                   .transform(lambda d: once_per(d, "event_id")))
     per_day = (events.groupBy("event_date")
                      .agg(count_if(F.col("action_name") == "updatePermissions").alias("permission_changes"),
                           count_if(F.col("action_name") == "createShare").alias("shares_created")))
@@ -181,7 +182,7 @@ def denied_access(audit: DataFrame) -> DataFrame:
                    .select("event_id", "event_time", F.col("user_identity.email").alias("user_email"),
                            table_object().alias("object"))
                    .where(F.col("object").isNotNull())
-                   .dropDuplicates(["event_id"]))
+                   .transform(lambda d: once_per(d, "event_id")))
     return events.groupBy("user_email", "object").agg(F.count("*").alias("denied"),
                                                       F.min("event_time").alias("first_denied"),
                                                       F.max("event_time").alias("last_denied"))
@@ -213,7 +214,7 @@ def approx_readers(audit: DataFrame, rsd: float = 0.01) -> DataFrame:
                           & F.col("user_identity.email").isNotNull())
                    .select("event_id", param("full_name_arg").alias("object"),
                            F.col("user_identity.email").alias("email"))
-                   .dropDuplicates(["event_id"]))
+                   .transform(lambda d: once_per(d, "event_id")))
     return events.groupBy("object").agg(F.count("*").alias("events"),
                                         F.approx_count_distinct("email", rsd).alias("approx_readers"))
 
@@ -232,13 +233,13 @@ def sessions(audit: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFr
     events = (audit.where(F.col("user_identity.email").isNotNull())
                    .select("event_id", "event_time", F.col("user_identity.email").alias("user_email"),
                            F.col("response.status_code").alias("status_code"))
-                   .dropDuplicates(["event_id"]))
-    day = F.to_date("event_time")
-    prev = with_neighbour(events, ["user_email"], ["event_time", "event_id"], day, [], "prev", "pv")
+                   .transform(lambda d: once_per(d, "event_id")))
+    events = events.withColumn("_day", F.to_date("event_time"))
+    prev = with_neighbour(events, ["user_email"], ["event_time", "event_id"], "_day", [], "prev", "pv")
     gap = micros("event_time") - micros(F.col("pv.event_time"))
     starts = prev.withColumn("_start", F.when(F.col("pv").isNull() | (gap > F.lit(gap_minutes * 60_000_000)),
                                                F.struct("event_time", "event_id")))
-    tagged = carry_forward(starts, ["user_email"], ["event_time", "event_id"], day, "_start", "_session")
+    tagged = carry_forward(starts, ["user_email"], ["event_time", "event_id"], "_day", "_start", "_session")
     return (tagged.groupBy("user_email", "_session")
                   .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
                        F.count("*").alias("events"), count_if(F.col("status_code") == 403).alias("denied"))
