@@ -79,25 +79,40 @@ def qualified_name(*parts: str | Column) -> Column:
     return F.concat(*pieces)
 
 
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def micro_diff(later: str | Column, earlier: str | Column) -> Column:
+    """Microseconds from ``earlier`` to ``later``.
+
+    Local timestamps (without zone) are compared as written, so the result
+    does not depend on the session time zone or its daylight-saving changes;
+    zoned timestamps are compared as instants.
+    """
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later))
+
+
 def minutes_between(later: str | Column, earlier: str | Column) -> Column:
     """Whole minutes from ``earlier`` to ``later``, rounded down (floor)."""
-    a = F.col(later) if isinstance(later, str) else later
-    b = F.col(earlier) if isinstance(earlier, str) else earlier
-    micros = F.unix_micros(a.cast(T.TimestampType())) - F.unix_micros(b.cast(T.TimestampType()))
-    return F.floor(micros / F.lit(60_000_000)).cast(T.LongType())
+    return F.floor(micro_diff(later, earlier) / F.lit(60_000_000)).cast(T.LongType())
 
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """Seconds (fractional) from ``earlier`` to ``later``."""
-    a = F.col(later) if isinstance(later, str) else later
-    b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return (F.unix_micros(a.cast(T.TimestampType())) - F.unix_micros(b.cast(T.TimestampType()))) / F.lit(1_000_000)
+    return micro_diff(later, earlier) / F.lit(1_000_000)
+
+
+EPOCH_LOCAL = "1970-01-01 00:00:00"
 
 
 def micros(ts: str | Column) -> Column:
-    """Microseconds since the epoch of a timestamp taken as written (no zone shift)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_micros(c.cast(T.TimestampType()))
+    """Microseconds of a timestamp after the epoch, suitable for differences and range frames.
+
+    For local timestamps this is the wall-clock position as written,
+    independent of the session time zone.
+    """
+    return micro_diff(ts, F.lit(EPOCH_LOCAL).cast(T.TimestampNTZType()))
 
 
 def half_up_ratio(numerator: str | Column, denominator: str | Column, scale: int) -> Column:

@@ -187,3 +187,15 @@ def test_reachable_from_seeds(spark):
     seeds = spark.createDataFrame([("a",)], "a string")
     got = {(r.origin, r.reached): r.depth for r in reachable(df, seeds).collect()}
     assert got == {("a", "b"): 1, ("a", "c"): 2}
+
+
+def test_local_time_differences_ignore_the_session_zone(spark):
+    from lakeward.functions.columns import micros, minutes_between
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2026-03-08 01:30:00' AS a, timestamp_ntz'2026-03-08 03:30:00' AS b")
+        row = df.select(minutes_between("b", "a").alias("m"), (micros("b") - micros("a")).alias("us")).first()
+        assert row.m == 120 and row.us == 7_200_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
