@@ -15,7 +15,7 @@ import pytest
 from compare import assert_same, duck
 
 MODULES = ["streaming.readings", "streaming.alerts", "streaming.audit_feed", "orders", "factory", "machine_time", "loading", "constraints", "privileges",
-           "tags", "policies", "audit", "incremental", "discovery", "lineage", "sharing"]
+           "tags", "policies", "audit", "incremental", "review", "discovery", "lineage", "sharing"]
 
 
 def _qualified(mod_name: str) -> str:
