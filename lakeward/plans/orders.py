@@ -72,9 +72,10 @@ def order_summary(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                                     F.coalesce("distinct_suppliers", F.lit(0)).alias("distinct_suppliers"),
                                     F.coalesce("distinct_parts", F.lit(0)).alias("distinct_parts")))
     cust = customer.select("c_custkey", "c_name", "c_mktsegment", "c_nationkey")
-    nat = nation.select("n_nationkey", F.col("n_name").alias("nation"))
-    return (measures.join(cust, measures.o_custkey == cust.c_custkey)
-                    .join(nat, cust.c_nationkey == nat.n_nationkey)
+    nat = nation.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("nation"))
+    return (measures.withColumnRenamed("o_custkey", "c_custkey")
+                    .join(cust, "c_custkey")
+                    .join(nat, "c_nationkey")
                     .select("c_custkey", "c_name", "c_mktsegment", "nation", "order_count",
                             units_to_money(F.col("units")).alias("net_revenue"),
                             "total_quantity", "distinct_suppliers", "distinct_parts"))
@@ -117,8 +118,33 @@ def top_customers(summary: DataFrame, k: int = 10) -> DataFrame:
     return top_k(summary, [F.col("net_revenue").desc(), F.col("c_custkey").asc()], k)
 
 
+def top_revenue_customers(orders: DataFrame, customer: DataFrame, nation: DataFrame, lineitem: DataFrame,
+                          k: int = 10) -> DataFrame:
+    """The k customers with the highest net revenue, with every summary column.
+
+    Revenue alone decides the ranking, so it is computed first for all
+    customers (one sum per customer, no distinct counts) and the top k are
+    picked; the distinct supplier and part counts are then computed only for
+    the line items of those k customers, reached by semi-joins.
+    """
+    lines = lineitem.select("l_orderkey", net_units("l_extendedprice", "l_discount").alias("units"))
+    ords = orders.select("o_orderkey", "o_custkey")
+    revenue = (lines.join(ords, lines.l_orderkey == ords.o_orderkey)
+                    .groupBy("o_custkey").agg(F.sum("units").alias("units")))
+    cust = customer.select("c_custkey", "c_nationkey")
+    nat = nation.select(F.col("n_nationkey").alias("c_nationkey"))
+    ranked = (revenue.withColumnRenamed("o_custkey", "c_custkey").join(cust, "c_custkey")
+                     .join(nat, "c_nationkey")
+                     .select("c_custkey", units_to_money(F.col("units")).alias("net_revenue")))
+    best = top_k(ranked, [F.col("net_revenue").desc(), F.col("c_custkey").asc()], k).select("c_custkey")
+    chosen_orders = orders.join(best.select(F.col("c_custkey").alias("o_custkey")), "o_custkey", "left_semi")
+    chosen_customers = customer.join(best, "c_custkey", "left_semi")
+    full = order_summary(chosen_orders, chosen_customers, nation, lineitem)
+    return top_customers(full, k)
+
+
 def top_customers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return top_customers(summary_from_tables(spark, base), 10)
+    return top_revenue_customers(*_order_inputs(spark, base), k=10)
 
 
 TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
