@@ -111,10 +111,17 @@ def parse_foreign_key(spec: str) -> tuple[str, str, str, str]:
 
 
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, fk_name: str) -> DataFrame:
-    """Orphan rows and distinct orphan values of one foreign key (NULL child values pass)."""
-    keys = child.select(F.col(child_col).alias("_k")).where(F.col("_k").isNotNull())
+    """Orphan rows and distinct orphan values of one foreign key (NULL child values pass).
+
+    Child rows are first counted per key value (partial aggregation
+    collapses a hot key before any shuffle), so the anti-join compares
+    distinct values only and no key can skew it.
+    """
+    keys = (child.select(F.col(child_col).alias("_k")).where(F.col("_k").isNotNull())
+                 .groupBy("_k").agg(F.count("*").alias("_rows")))
     missing = keys.join(parent.select(F.col(parent_col).alias("_k")), "_k", "left_anti")
-    return missing.agg(F.count("*").alias("orphan_rows"), F.countDistinct("_k").alias("orphan_keys")) \
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
+                       F.count("*").alias("orphan_keys")) \
                   .select(F.lit(fk_name).alias("fk_name"), "orphan_rows", "orphan_keys")
 
 

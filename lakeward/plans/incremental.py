@@ -112,6 +112,12 @@ def _zero(names: list[str]) -> list[Column]:
 
 
 READING_MEASURES = ["sensor_warning_count", "sensor_critical_count"]
+ID_BLOCK = 1_000_000
+
+
+def _id_block() -> Column:
+    """Reading ids grouped in blocks; new readings fall in the few newest blocks."""
+    return F.floor(F.col("reading_id") / F.lit(ID_BLOCK)).cast("long")
 OTHER_MEASURES = [c for c in HEALTH_MEASURES if c not in READING_MEASURES]
 
 
@@ -179,7 +185,8 @@ def merge_increments(machines: DataFrame, readings: DataFrame, events: DataFrame
     """Merge daily fact increments (by receipt or event day) into per-machine totals under ``target``.
 
     Layout: ``summary/day=D`` holds, for each machine whose measures changed
-    on D, its totals after D; ``readings/day=D`` the reading versions of D;
+    on D, its totals after D; ``readings/id_block=B/day=D`` the reading
+    versions of D (a run reads only the id blocks its readings touch);
     ``increments`` one row per committed day (written last, the commit
     record). A run merges every pending day after the last committed one (up
     to ``through``): per-day deltas are added to the committed totals as a
@@ -195,10 +202,14 @@ def merge_increments(machines: DataFrame, readings: DataFrame, events: DataFrame
     last = log.agg(F.max("day")).first()[0] if log is not None else None
     if rerun_from is not None and last is not None and rerun_from <= last:
         last = rerun_from - dt.timedelta(days=1)
+    pending = readings.where(_day_range("received_at", last, through))
     state = _exists(spark, state_path)
-    prior = state.where(F.col("day") <= F.lit(last)) if (state is not None and last is not None) else None
-    daily, current = daily_deltas(readings.where(_day_range("received_at", last, through)),
-                                  events.where(_day_range("event_time", last, through)),
+    prior = None
+    if state is not None and last is not None:
+        # only the id blocks the pending readings fall in are read (partition pruning)
+        blocks = [r.id_block for r in pending.select(_id_block().alias("id_block")).distinct().collect()]
+        prior = state.where((F.col("day") <= F.lit(last)) & F.col("id_block").isin(blocks))
+    daily, current = daily_deltas(pending, events.where(_day_range("event_time", last, through)),
                                   inspections.where(_day_range("inspection_time", last, through)), prior)
     daily = daily.checkpoint()
     if not daily.isEmpty():
@@ -214,7 +225,9 @@ def merge_increments(machines: DataFrame, readings: DataFrame, events: DataFrame
         if last is not None:
             totals = totals.where(F.col("day") > F.lit(last))
         _overwrite_partitions(totals, summary_path, "day")
-        _overwrite_partitions(current, state_path, "day")
+        (current.withColumn("id_block", _id_block())
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("id_block", "day").parquet(state_path))
         days = daily.select("day").distinct().withColumn("committed_at", F.current_timestamp())
         days.write.mode("append").parquet(log_path)
     summary = _exists(spark, summary_path)
