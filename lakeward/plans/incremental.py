@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.columns import label, percent
 from lakeward.operators.latest import latest_by, once_per
 from lakeward.plans.factory import HEALTH_MEASURES
-from lakeward.session import checkpoint_dir
+from lakeward.session import STATE_LAYOUT, checkpoint_dir
 from lakeward.sources.tables import AUDIT_SCHEMA, read_factory, read_table
 
 EPOCH = dt.date(1970, 1, 1)
@@ -27,7 +27,7 @@ EPOCH = dt.date(1970, 1, 1)
 def default_location(spark: SparkSession, name: str, base: str) -> str:
     """A folder under the warehouse for job state, distinct for every input folder."""
     tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}_{tag}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}_{tag}_{STATE_LAYOUT}"
 
 
 def _exists(spark: SparkSession, path: str) -> DataFrame | None:

@@ -52,13 +52,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+# Layout version of job state folders; a change of layout starts fresh state instead of misreading old state.
+STATE_LAYOUT = "v2"
+
+
 def state_dir(spark: SparkSession, name: str) -> str:
     """A named folder for job state (stream checkpoints, batch markers).
 
     Placed beside the checkpoint folder so that it is on shared storage.
     """
     base = checkpoint_dir(spark)
-    return base.rstrip("/") + "/" + name
+    return f"{base.rstrip('/')}/{name}_{STATE_LAYOUT}"
 
 
 def local_path(path: str) -> str | None:
