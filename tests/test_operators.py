@@ -199,3 +199,26 @@ def test_local_time_differences_ignore_the_session_zone(spark):
         assert row.m == 120 and row.us == 7_200_000_000
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_conform_fills_only_absent_columns(spark):
+    from lakeward.plans.loading import READINGS_DECLARATION, conform
+    rows = [(1, 2, 3, T0, Decimal("1.00"), None, T0),       # explicit NULL status stays a violation
+            (2, 2, 3, T0, None, "x" * 21, T0),               # NULL value, status too long
+            (3, 2, 3, T0, Decimal("2.00"), "normal", T0)]
+    df = spark.createDataFrame(rows, "reading_id long, sensor_id long, machine_id long, reading_time timestamp_ntz, "
+                                     "value decimal(10,2), status string, received_at timestamp_ntz")
+    got = {r.reading_id: list(r.violations) for r in conform(df, READINGS_DECLARATION).collect()}
+    assert got == {1: ["status:not_null"], 2: ["status:length", "value:not_null"], 3: []}
+    absent = conform(df.drop("status"), READINGS_DECLARATION)
+    assert {r.status for r in absent.collect()} == {"normal"}
+
+
+def test_unicode_length_counts_characters(spark):
+    from lakeward.plans.loading import EVENTS_DECLARATION, conform
+    # made-up event descriptions: 200 Japanese characters fit, 201 do not
+    rows = [(1, 1, "error", T0, None, "故" * 200), (2, 1, "error", T0, None, "故" * 201)]
+    df = spark.createDataFrame(rows, "event_id long, machine_id long, event_type string, event_time timestamp_ntz, "
+                                     "duration_minutes int, description string")
+    got = {r.event_id: list(r.violations) for r in conform(df, EVENTS_DECLARATION).collect()}
+    assert got == {1: [], 2: ["description:length"]}
