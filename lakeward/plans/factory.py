@@ -322,22 +322,24 @@ def machine_health_summary(spark: SparkSession, base: str, warehouse: dict | Non
     return written
 
 
-MACHINE_HEALTH_SUMMARY_SQL = f"""
+def health_sql(readings_sql: str, events_sql: str, inspections_sql: str) -> str:
+    """DuckDB text of the health summary over the given current fact sources."""
+    return f"""
 WITH r AS (
   SELECT machine_id,
          count(*) FILTER (WHERE lower(trim(status)) = 'warning') AS w,
          count(*) FILTER (WHERE lower(trim(status)) = 'critical') AS c
-  FROM ({CURRENT_READINGS_SQL}) GROUP BY machine_id),
+  FROM ({readings_sql}) GROUP BY machine_id),
 e AS (
   SELECT machine_id, count(*) FILTER (WHERE lower(trim(event_type)) = 'error') AS err,
          sum(duration_minutes) FILTER (WHERE lower(trim(event_type)) = 'maintenance') AS maint
-  FROM ({EVENTS_ONCE_SQL}) GROUP BY machine_id),
+  FROM ({events_sql}) GROUP BY machine_id),
 i AS (
   SELECT machine_id, count(*) AS total,
          count(*) FILTER (WHERE lower(trim(result)) = 'pass') AS passed,
          count(*) FILTER (WHERE lower(trim(result)) = 'fail') AS failed,
          sum(defect_count) AS defects
-  FROM ({INSPECTIONS_ONCE_SQL}) GROUP BY machine_id)
+  FROM ({inspections_sql}) GROUP BY machine_id)
 SELECT m.machine_id, m.machine_name, m.production_line, m.factory, m.status AS machine_status,
        coalesce(r.w, 0) AS sensor_warning_count, coalesce(r.c, 0) AS sensor_critical_count,
        coalesce(e.err, 0) AS error_event_count, CAST(coalesce(e.maint, 0) AS BIGINT) AS total_maintenance_minutes,
@@ -349,6 +351,9 @@ FROM machines m LEFT JOIN r USING (machine_id) LEFT JOIN e USING (machine_id) LE
 """
 
 
+MACHINE_HEALTH_SUMMARY_SQL = health_sql(CURRENT_READINGS_SQL, EVENTS_ONCE_SQL, INSPECTIONS_ONCE_SQL)
+
+
 def risk_ranking(health: DataFrame) -> DataFrame:
     """Every machine ranked by criticals, then errors (both descending), then id."""
     cols = health.select("machine_id", "sensor_critical_count", "error_event_count")
