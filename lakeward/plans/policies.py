@@ -5,8 +5,9 @@ a COLUMN MASK nulls every column carrying the tag for non-admins; a ROW
 FILTER passes the tagged column to the segment predicate. Policies bind
 only through current *column* tags; table tags classify but bind nothing.
 
-``GovernedReader`` applies the access check, then the row filters on raw
-values, then the masks, to any DataFrame. It is not a security boundary:
+``GovernedReader`` applies the row filters on raw values, then the masks,
+to any DataFrame; ``plans.tags.governed_table_read`` puts the access check
+and the audit record in front of it. None of this is a security boundary:
 whoever holds the session or the files can read the raw table.
 """
 
@@ -17,8 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.identity import ADMIN_GROUPS, is_admin, segment_predicate
-from lakeward.operators.tags import current_tags
+from lakeward.functions.identity import is_admin, segment_predicate
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,3 @@ def mask_columns(df: DataFrame, columns, groups) -> DataFrame:
     cols = set(columns)
     return df.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name in cols else F.col(f.name)
                        for f in df.schema.fields])
-
-
-__all__ = ["ADMIN_GROUPS", "AccessDenied", "GovernedReader", "Policy", "bindings", "current_tags",
-           "mask_columns", "policies_frame"]

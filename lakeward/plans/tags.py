@@ -263,4 +263,3 @@ WHERE securable_type IN ('TABLE', 'VIEW') AND EXISTS (
     AND t.catalog_name || '.' || t.schema_name || '.' || t.table_name = o.full_name)
 """
 
-__all__ = ["AccessDenied"]
