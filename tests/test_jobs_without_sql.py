@@ -180,3 +180,38 @@ def test_grant_state_after_last_event_equals_current(spark):
     late = privileges.grant_state_as_of(spark, base, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))
     now = privileges.current_grants(spark, base)
     assert sorted(map(tuple, late.collect())) == sorted(map(tuple, now.collect()))
+
+
+def test_failure_model_learns_a_planted_signal(spark):
+    # made-up plant for the test: a machine fails an inspection when it had many critical readings that week
+    import random
+    rnd = random.Random(7)
+    start = dt.datetime(2026, 3, 1)
+    readings, inspections = [], []
+    rid = 0
+    for i in range(400):
+        machine = i % 40
+        when = start + dt.timedelta(days=10 + i // 8, hours=rnd.randrange(24))
+        bad = rnd.random() < 0.3
+        for _ in range(rnd.randrange(8, 14) if bad else rnd.randrange(0, 3)):
+            rid += 1
+            t = when - dt.timedelta(days=rnd.randrange(1, 6), hours=rnd.randrange(24))
+            readings.append((rid, 1, machine, t, Decimal("99.00"), "critical", t))
+        for _ in range(5):
+            rid += 1
+            t = when - dt.timedelta(days=rnd.randrange(1, 7))
+            readings.append((rid, 1, machine, t, Decimal("50.00"), "normal", t))
+        inspections.append((i, machine, "anna", when, "fail" if bad else "pass", 0, None))
+    r = spark.createDataFrame(readings, "reading_id long, sensor_id long, machine_id long, "
+                                        "reading_time timestamp_ntz, value decimal(10,2), status string, "
+                                        "received_at timestamp_ntz")
+    q = spark.createDataFrame(inspections, "inspection_id long, machine_id long, inspector_name string, "
+                                           "inspection_time timestamp_ntz, result string, defect_count int, "
+                                           "notes string")
+    e = spark.createDataFrame([], "event_id long, machine_id long, event_type string, event_time timestamp_ntz, "
+                                  "duration_minutes int, description string")
+    feats = models.inspection_features(q, r, e).withColumn(
+        "inspection_time_s", F.unix_micros(F.col("inspection_time").cast("timestamp")).cast("double"))
+    scored, auc = models.train_failure_model(feats)
+    assert auc is not None and auc > 0.9
+    assert scored.count() == 400
