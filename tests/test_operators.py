@@ -222,3 +222,19 @@ def test_unicode_length_counts_characters(spark):
                                      "duration_minutes int, description string")
     got = {r.event_id: list(r.violations) for r in conform(df, EVENTS_DECLARATION).collect()}
     assert got == {1: [], 2: ["description:length"]}
+
+
+def test_hot_key_is_spread_over_several_tasks(spark):
+    """A key holding a third of the rows must not end up in one task."""
+    rows = [(0 if i % 3 == 0 else i % 50, i, T0 + dt.timedelta(hours=i % (24 * 30))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, id long, ts timestamp_ntz")
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = with_neighbour(df, ["k"], ["ts", "id"], F.to_date("ts"), [], "prev", "pv")
+        parts = (out.where("k = 0").select(F.spark_partition_id().alias("p")).distinct().count())
+        assert parts > 1
+        ranked = global_rank(df, [F.col("ts").asc(), F.col("id").asc()])
+        assert ranked.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
