@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.functions.bands import band_label
 from lakeward.functions.columns import label
 from lakeward.operators.latest import current_readings
 from lakeward.operators.sampling import stratified_sample
@@ -45,3 +46,29 @@ def machine_sample(readings: DataFrame, fraction: float = 0.01, seed: int = 17)
 
 def stratified_reading_sample(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     return machine_sample(read_factory(spark, base, "sensor_readings"), fraction, seed)
+
+
+def band_drift(readings: DataFrame, sensors: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per sensor type and week: learned median and spread, and how often the fixed bands fire.
+
+    Lets a reviewer see whether the fixed alarm bands still fit: a median
+    or 95th percentile creeping towards a band limit, or a rising share of
+    warnings, shows drift. Weeks start on Monday (of reading_time).
+    """
+    cur = current_readings(readings, ["sensor_id", "reading_time", "value"]).where(F.col("value").isNotNull())
+    types = sensors.select("sensor_id", label("sensor_type").alias("sensor_type"))
+    typed = (cur.join(types, "sensor_id")
+                .withColumn("week", F.date_trunc("week", "reading_time").cast("date"))
+                .withColumn("band", band_label("value", "sensor_type")))
+    q = F.percentile_approx("value", [0.5, 0.95], accuracy)
+    per = typed.groupBy("sensor_type", "week").agg(
+        F.count("*").alias("n"), q.alias("_q"),
+        F.count(F.when(F.col("band") == "warning", 1)).alias("warnings"),
+        F.count(F.when(F.col("band") == "critical", 1)).alias("criticals"))
+    return per.select("sensor_type", "week", "n", F.col("_q")[0].cast("double").alias("p50"),
+                      F.col("_q")[1].cast("double").alias("p95"), "warnings", "criticals",
+                      ((F.col("warnings") + F.col("criticals")) / F.col("n")).alias("alarm_share"))
+
+
+def reading_band_drift(spark: SparkSession, base: str) -> DataFrame:
+    return band_drift(read_factory(spark, base, "sensor_readings"), read_factory(spark, base, "sensors"))

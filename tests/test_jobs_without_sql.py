@@ -215,3 +215,24 @@ def test_failure_model_learns_a_planted_signal(spark):
     scored, auc = models.train_failure_model(feats)
     assert auc is not None and auc > 0.9
     assert scored.count() == 400
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_band_drift_counts_and_quantiles(spark, folder):
+    base = _base(folder)
+    got = {(r.sensor_type, r.week): r for r in statistics.reading_band_drift(spark, base).collect()}
+    rows = duck(base).execute("""
+        WITH cur AS (SELECT * FROM sensor_readings
+                     QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at DESC) = 1)
+        SELECT lower(trim(s.sensor_type)), CAST(date_trunc('week', c.reading_time) AS DATE), CAST(c.value AS DOUBLE)
+        FROM cur c JOIN sensors s USING (sensor_id) WHERE c.value IS NOT NULL""").fetchall()
+    groups = {}
+    for t, w, v in rows:
+        groups.setdefault((t, w), []).append(v)
+    assert set(got) == set(groups)
+    for key, vs in groups.items():
+        vs.sort()
+        r = got[key]
+        assert r.n == len(vs) and r.p50 in vs and r.p95 in vs
+        assert sum(1 for x in vs if x < r.p50) / len(vs) <= 0.51
+        assert 0.0 <= r.alarm_share <= 1.0
