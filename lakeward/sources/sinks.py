@@ -91,8 +91,17 @@ def format_sink(df: DataFrame, path: str, fmt: str, options: Mapping[str, str] |
 
 def external_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
                    fmt: str = "parquet", comment: str | None = None) -> DataFrame:
-    """Register existing files as a queryable table without copying them."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Register existing files as a queryable table without copying them.
+
+    An earlier external registration of the same name is replaced (its files
+    stay). A managed table of that name is never dropped: that would delete
+    its data, so it raises instead.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {kind.lower()} table; not replacing it with files")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source=fmt, schema=schema,
                               description=comment)
     return spark.table(name)
