@@ -173,3 +173,22 @@ def upsert_partitions(batch: DataFrame, target: str, key: str, order_col: str, p
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col).parquet(target))
     return merged
+
+
+def table_format_sink(df: DataFrame, name: str, fmt: str, properties: Mapping[str, str] | None = None,
+                      replace: bool = False) -> DataFrame:
+    """Create table ``name`` in ``fmt`` with table properties through the V2 writer.
+
+    ``replace=True`` uses create-or-replace, which table formats with their
+    own catalogs (for example Iceberg format-version 2 tables) support; the
+    built-in session catalog only supports create, and a replace there is
+    refused by Spark rather than emulated by dropping the old table.
+    """
+    writer = df.writeTo(name).using(fmt)
+    for key, value in (properties or {}).items():
+        writer = writer.tableProperty(key, value)
+    if replace:
+        writer.createOrReplace()
+    else:
+        writer.create()
+    return df.sparkSession.table(name)

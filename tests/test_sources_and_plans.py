@@ -124,3 +124,15 @@ def test_catalog_pushes_filter_and_grouped_count(spark):
     accepted = loading.accepted_rows(read_factory(spark, _base(), "sensor_readings"), "sensor_readings")
     want = accepted.where("status = 'critical'").groupBy("machine_id").count()
     assert spark_rows(counts) == spark_rows(want)
+
+
+def test_table_format_sink_keeps_properties(spark):
+    machines = read_factory(spark, _base(), "machines")
+    name = "machines_with_properties"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    out = sinks.table_format_sink(machines, name, "parquet", {"owner_team": "plant", "layer": "master"})
+    assert spark_rows(out) == spark_rows(machines)
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    assert props["owner_team"] == "plant" and props["layer"] == "master"
+    with pytest.raises(Exception):
+        sinks.table_format_sink(machines, name, "parquet", replace=True)
