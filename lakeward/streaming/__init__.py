@@ -1,0 +1 @@
+"""Structured Streaming jobs: reading ingestion, hourly critical alerts, permission-change feed."""
