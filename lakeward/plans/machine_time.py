@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.functions.columns import label, micros, minutes_between
+from lakeward.functions.columns import half_up_ratio, label, micros, minutes_between
 from lakeward.operators.latest import current_readings, once_per
 from lakeward.operators.ordered import with_neighbour
 from lakeward.sources.tables import read_factory
@@ -169,3 +169,53 @@ FROM cur
 WINDOW w AS (PARTITION BY sensor_id ORDER BY reading_time
              RANGE BETWEEN INTERVAL 3599999999 MICROSECONDS PRECEDING AND CURRENT ROW)
 """
+
+
+def utilization(events: DataFrame) -> DataFrame:
+    """Per machine and day: running seconds, utilization percent, maintenance minutes and errors.
+
+    One row per (machine, day) with running time or maintenance or error
+    events. Utilization is running seconds * 100 / 86,400, rounded half-up to
+    one place. Runtime comes from paired start/stop intervals split at
+    midnight; maintenance minutes are non-NULL durations of maintenance
+    events by event day; events count once per event_id.
+    """
+    runtime = daily_runtime(run_intervals(events)).select("machine_id", "day", "run_seconds")
+    ev = once_per(events.select("event_id", "machine_id", "event_type", "event_time", "duration_minutes"),
+                  "event_id")
+    t = label("event_type")
+    per_day = (ev.where(t.isin("maintenance", "error"))
+                 .groupBy("machine_id", F.to_date("event_time").alias("day"))
+                 .agg(F.coalesce(F.sum(F.when(t == "maintenance", F.col("duration_minutes"))), F.lit(0))
+                       .cast("long").alias("maintenance_minutes"),
+                      F.count(F.when(t == "error", 1)).alias("error_events")))
+    both = runtime.join(per_day, ["machine_id", "day"], "full")
+    run = F.coalesce(F.col("run_seconds"), F.lit(0)).cast("long")
+    return both.select("machine_id", "day", run.alias("run_seconds"),
+                       half_up_ratio(run * F.lit(100), F.lit(86_400), 1).alias("utilization_pct"),
+                       F.coalesce(F.col("maintenance_minutes"), F.lit(0)).cast("long").alias("maintenance_minutes"),
+                       F.coalesce(F.col("error_events"), F.lit(0)).cast("long").alias("error_events"))
+
+
+def machine_utilization(spark: SparkSession, base: str) -> DataFrame:
+    return utilization(read_factory(spark, base, "production_events"))
+
+
+MACHINE_UTILIZATION_SQL = f"""
+WITH rt AS ({MACHINE_DAILY_RUNTIME_SQL}),
+ev AS (
+  SELECT machine_id, CAST(event_time AS DATE) AS day,
+         CAST(coalesce(sum(duration_minutes) FILTER (WHERE lower(trim(event_type)) = 'maintenance'), 0) AS BIGINT)
+           AS maintenance_minutes,
+         count(*) FILTER (WHERE lower(trim(event_type)) = 'error') AS error_events
+  FROM (SELECT DISTINCT event_id, machine_id, event_type, event_time, duration_minutes FROM production_events)
+  WHERE lower(trim(event_type)) IN ('maintenance', 'error') GROUP BY ALL),
+j AS (SELECT coalesce(rt.machine_id, ev.machine_id) AS machine_id, coalesce(rt.day, ev.day) AS day,
+             CAST(coalesce(rt.run_seconds, 0) AS BIGINT) AS run_seconds,
+             coalesce(ev.maintenance_minutes, 0) AS maintenance_minutes, coalesce(ev.error_events, 0) AS error_events
+      FROM rt FULL JOIN ev ON rt.machine_id = ev.machine_id AND rt.day = ev.day)
+SELECT machine_id, day, run_seconds,
+       CAST((2 * run_seconds * 1000 + 86400) // (2 * 86400) AS DOUBLE) / 10 AS utilization_pct,
+       maintenance_minutes, error_events
+FROM j
+"""
