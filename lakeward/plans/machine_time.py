@@ -219,3 +219,43 @@ SELECT machine_id, day, run_seconds,
        maintenance_minutes, error_events
 FROM j
 """
+
+
+SILENT_AS_OF = "2026-05-31"
+SILENT_DAYS = 7
+
+
+def silent(sensors: DataFrame, readings: DataFrame, as_of: str = SILENT_AS_OF, days: int = SILENT_DAYS) -> DataFrame:
+    """Sensors of the master with no current reading in the ``days`` days before ``as_of``.
+
+    The window is [as_of - days, as_of + 1 day) of reading_time. Each silent
+    sensor comes with its last reading time overall (NULL if it never sent
+    one). Readings are reduced per sensor first, so the join sees one row
+    per sensor.
+    """
+    cur = current_readings(readings, ["sensor_id", "reading_time"])
+    start = F.date_sub(F.lit(as_of).cast("date"), days).cast(T.TimestampNTZType())
+    end = F.date_add(F.lit(as_of).cast("date"), 1).cast(T.TimestampNTZType())
+    per_sensor = cur.groupBy("sensor_id").agg(
+        F.max("reading_time").alias("last_reading_time"),
+        F.count(F.when((F.col("reading_time") >= start) & (F.col("reading_time") < end), 1)).alias("_recent"))
+    return (sensors.select("sensor_id", "sensor_name", "sensor_type")
+                   .join(per_sensor, "sensor_id", "left")
+                   .where(F.coalesce(F.col("_recent"), F.lit(0)) == 0)
+                   .select("sensor_id", "sensor_name", "sensor_type", "last_reading_time"))
+
+
+def silent_sensors(spark: SparkSession, base: str, as_of: str = SILENT_AS_OF, days: int = SILENT_DAYS) -> DataFrame:
+    return silent(read_factory(spark, base, "sensors"), read_factory(spark, base, "sensor_readings"), as_of, days)
+
+
+SILENT_SENSORS_SQL = f"""
+WITH cur AS (SELECT * FROM sensor_readings
+             QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at DESC) = 1),
+p AS (SELECT sensor_id, max(reading_time) AS last_reading_time,
+             count(*) FILTER (WHERE reading_time >= DATE '{SILENT_AS_OF}' - INTERVAL {SILENT_DAYS} DAY
+                                AND reading_time < DATE '{SILENT_AS_OF}' + INTERVAL 1 DAY) AS recent
+      FROM cur GROUP BY sensor_id)
+SELECT s.sensor_id, s.sensor_name, s.sensor_type, p.last_reading_time
+FROM sensors s LEFT JOIN p USING (sensor_id) WHERE coalesce(p.recent, 0) = 0
+"""
