@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.storage import read_corpus, stored
-from lakeward.llm.words import hashed_words, run_hashes, sliding_minimum
+from lakeward.llm.words import hashed_words, in_parts, run_hashes, sliding_minimum
 
 # Two rows of cells; a row has 2^16 to 2^29 cells, of which one bit each (repeated or not) reaches the second pass.
 ROWS = 2
 FEWEST_BITS, MOST_BITS = 16, 29
-SLICE_BITS = 16
+SLICE_BITS = 20
+# A task passes its counts on whenever it has met this many anchors.
+ANCHORS_AT_ONCE = 1 << 20
 
 
 def windows(texts: list[bytes | None], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,24 +58,33 @@ def repeated_cells(docs: DataFrame, length: int, bits: int) -> np.ndarray:
     """Packed bits of the merged sketch: whether a cell counts two documents or more."""
     slices = 1 << max(0, bits - SLICE_BITS)
 
+    def counted(met: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        for row, cell in enumerate(cells(np.concatenate(met), bits)):
+            cell.sort()
+            firsts = np.flatnonzero(np.diff(cell, prepend=-1))
+            count = np.minimum(np.diff(np.append(firsts, len(cell))), 2).astype(np.uint8)
+            cell = cell[firsts]
+            bounds = np.searchsorted(cell >> SLICE_BITS, np.arange(slices + 1))
+            full = np.flatnonzero(np.diff(bounds))
+            inside = (cell & ((1 << SLICE_BITS) - 1)).astype(np.uint32)
+            yield pd.DataFrame({"slice": row * slices + full,
+                                "cells": [inside[bounds[s]:bounds[s + 1]].tobytes() for s in full],
+                                "counts": [count[bounds[s]:bounds[s + 1]].tobytes() for s in full]})
+
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        met, size = [], 0
+        for frame in in_parts(frames):
             words, _, starts, text = windows(list(frame["text"]), length)
             anchor = anchors(words, starts, length)
             new = np.ones(len(anchor), bool)
             new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-            once = pd.DataFrame({"anchor": anchor[new], "text": text[new]}).drop_duplicates()["anchor"].to_numpy()
-            for row, cell in enumerate(cells(once, bits)):
-                cell.sort()
-                firsts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1]))) if len(cell) else cell
-                count = np.minimum(np.diff(np.append(firsts, len(cell))), 2).astype(np.uint8)
-                cell = cell[firsts]
-                bounds = np.searchsorted(cell >> SLICE_BITS, np.arange(slices + 1))
-                full = np.flatnonzero(np.diff(bounds))
-                yield pd.DataFrame({
-                    "slice": row * slices + full,
-                    "cells": [(cell[bounds[s]:bounds[s + 1]] & 0xFFFF).astype(np.uint16).tobytes() for s in full],
-                    "counts": [count[bounds[s]:bounds[s + 1]].tobytes() for s in full]})
+            met.append(pd.DataFrame({"anchor": anchor[new], "text": text[new]}).drop_duplicates()["anchor"].to_numpy())
+            size += len(met[-1])
+            if size >= ANCHORS_AT_ONCE:
+                yield from counted(met)
+                met, size = [], 0
+        if size:
+            yield from counted(met)
 
     def merge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         at, total = None, np.zeros(1 << SLICE_BITS, np.uint8)
@@ -83,7 +94,7 @@ def repeated_cells(docs: DataFrame, length: int, bits: int) -> np.ndarray:
                     if at is not None:
                         yield pd.DataFrame({"slice": [at], "bits": [np.packbits(total > 1).tobytes()]})
                     at, total = slice_, np.zeros(1 << SLICE_BITS, np.uint8)
-                where = np.frombuffer(cell, np.uint16)
+                where = np.frombuffer(cell, np.uint32)
                 total[where] = np.minimum(total[where] + np.frombuffer(count, np.uint8), 2)
         if at is not None:
             yield pd.DataFrame({"slice": [at], "bits": [np.packbits(total > 1).tobytes()]})
@@ -109,7 +120,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     marks = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, length, bits))
 
     def candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in in_parts(frames):
             words, _, starts, text = windows(list(frame["text"]), length)
             anchor = anchors(words, starts, length)
             hit = np.ones(len(anchor), bool)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 RUN_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
@@ -74,6 +75,15 @@ def hashed_words(texts: Sequence[bytes | None], lower: bool = False) -> tuple[np
     return np.concatenate(hashes), np.concatenate(counts)
 
 
+def in_parts(frames: Iterator[pd.DataFrame], column: str = "text", most_bytes: int = 1 << 21) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of about ``most_bytes`` of text, so that work arrays stay small."""
+    for frame in frames:
+        part = np.cumsum([len(t or b"") for t in frame[column]]) // most_bytes
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
+        for start, end in zip(edges, edges[1:]):
+            yield frame.iloc[start:end]
+
+
 def _groups(texts: Sequence[bytes | None]) -> Iterator[list[bytes]]:
     group, size = [], 0
     for text in texts:
