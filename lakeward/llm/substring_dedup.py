@@ -4,7 +4,7 @@ A window is a fixed number of consecutive words. Two passes find the windows tha
 several documents share. The first builds a count-min sketch of the whole corpus:
 every batch of documents counts into a small sketch, the sketches are added up, and
 the sums never fall below the true counts. The second pass groups exactly, by a
-128-bit hash, only the windows that the sketch takes for repeated.
+96-bit hash, only the windows that the sketch takes for repeated.
 
 The sketch doesn't count the windows themselves but their anchors. A window's anchor
 is the smallest hash among its inner runs of half its length. Equal windows have equal
@@ -130,10 +130,10 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             if len(at):
                 yield pd.DataFrame({
                     "doc_id": frame["doc_id"].to_numpy()[text[hit]], "a": run_hashes(words, length)[at].view(np.int64),
-                    "b": run_hashes(words, length, 1)[at].view(np.int64)}).drop_duplicates()
+                    "b": (run_hashes(words, length, 1)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)}).drop_duplicates()
 
-    found = stored(docs.mapInPandas(candidates, "doc_id long, a long, b long"))
-    first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    found = stored(docs.mapInPandas(candidates, "doc_id long, a long, b int"))
+    first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first"))
     later = found.join(first, ["a", "b"]).where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_list("a").alias("starts"))
 
