@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm.storage import read_corpus, stored
+from lakeward.llm.storage import read_corpus
 from lakeward.llm.words import hashed_words, in_parts, run_hashes, sliding_minimum
 
 # Two rows of cells; a row has 2^16 to 2^29 cells, of which one bit each (repeated or not) reaches the second pass.
@@ -132,7 +132,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                     "doc_id": frame["doc_id"].to_numpy()[text[hit]], "a": run_hashes(words, length)[at].view(np.int64),
                     "b": (run_hashes(words, length, 1)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)}).drop_duplicates()
 
-    found = stored(docs.mapInPandas(candidates, "doc_id long, a long, b int"))
+    # Both uses below find the candidates anew: that takes less time than the space to keep them is worth.
+    found = docs.mapInPandas(candidates, "doc_id long, a long, b int")
     first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first"))
     later = found.join(first, ["a", "b"]).where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_list("a").alias("starts"))
