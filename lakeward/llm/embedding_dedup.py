@@ -69,13 +69,16 @@ def range_links(classes: DataFrame, cosine: float) -> DataFrame:
     def reach(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for part, distance, offset in by_dims(frame):
-                home = distance.argmin(axis=1)
-                yield pd.DataFrame({"cell": home + offset, "reach": distance.min(axis=1)}).groupby("cell", as_index=False).agg(
-                    n=("reach", "size"), reach=("reach", "max"))
+                home, nearest = distance.argmin(axis=1), distance.min(axis=1)
+                farthest = np.full(distance.shape[1], -9.0)
+                np.maximum.at(farthest, home, nearest)
+                yield pd.DataFrame({"cell": np.arange(len(farthest)) + offset, "reach": farthest, "members": np.bincount(home, minlength=len(farthest)),
+                                    "visitors": (distance <= nearest[:, None] + 2 * radius).sum(axis=0)})
 
-    members = {row["cell"]: (row["n"], row["reach"]) for row in classes.mapInPandas(reach, "cell int, n long, reach double")
-               .groupBy("cell").agg(F.sum("n").alias("n"), F.max("reach").alias("reach")).collect()}
-    farthest = np.array([members.get(c, (0, -9.0))[1] for c in range(cells)])
+    members, visitors, farthest = np.zeros(cells, int), np.zeros(cells, int), np.full(cells, -9.0)
+    for row in (classes.mapInPandas(reach, "cell int, reach double, members long, visitors long").groupBy("cell")
+                       .agg(F.max("reach"), F.sum("members"), F.sum("visitors")).collect()):
+        farthest[row[0]], members[row[0]], visitors[row[0]] = row[1:]
 
     def visits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -89,22 +92,18 @@ def range_links(classes: DataFrame, cosine: float) -> DataFrame:
                     yield part.iloc[at].assign(cell=cell + offset, at_home=home[at] == cell)
 
     routed = classes.mapInPandas(visits, "id long, copies long, vector array<double>, cell int, at_home boolean")
-    guests = {row["cell"]: row["n"] for row in routed.groupBy("cell").agg(F.count("*").alias("n")).collect()}
     # A full cell is cut into slices of members and of visitors; each pair of slices is a task's work.
-    cuts = [(max(1, -(-members.get(c, (0, 0))[0] // (2 * CELL_SIZE))), max(1, -(-guests.get(c, 0) // (2 * CELL_SIZE)))) for c in range(cells)]
-    plan = spark.createDataFrame([(c, int(m), int(v)) for c, (m, v) in enumerate(cuts)] or [(0, 1, 1)],
-                                 "cell int, member_slices int, visitor_slices int")
-    planned = routed.join(F.broadcast(plan), "cell")
+    cuts = [(c, max(1, -(-int(m) // (2 * CELL_SIZE))), max(1, -(-int(v) // (2 * CELL_SIZE)))) for c, (m, v) in enumerate(zip(members, visitors))]
+    plan = spark.createDataFrame(cuts or [(0, 1, 1)], "cell int, member_slices int, visitor_slices int")
     slices = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    visitors = (planned.withColumn("visitor_slice", own("visitor_slices")).withColumn("member_slice", F.explode(slices("member_slices")))
-                       .withColumn("member", F.lit(False)))
-    residents = (planned.where("at_home").withColumn("member_slice", own("member_slices"))
-                        .withColumn("visitor_slice", F.explode(slices("visitor_slices"))).withColumn("member", F.lit(True)))
-    columns = ["cell", "member_slice", "visitor_slice", "member", "id", "copies", "vector"]
-    return (visitors.select(*columns).unionByName(residents.select(*columns))
-                    .groupBy("cell", "member_slice", "visitor_slice")
-                    .applyInPandas(lambda frame: search(frame, cosine), "id long, n_links long, b long"))
+    work = lambda member, m, v: F.struct(m.alias("member_slice"), v.alias("visitor_slice"), F.lit(member).alias("member"))
+    as_visitor = F.transform(slices("member_slices"), lambda m: work(False, m, own("visitor_slices")))
+    as_member = F.transform(slices("visitor_slices"), lambda v: work(True, own("member_slices"), v))
+    return (routed.join(F.broadcast(plan), "cell")
+                  .withColumn("work", F.explode(F.when(F.col("at_home"), F.concat(as_visitor, as_member)).otherwise(as_visitor)))
+                  .select("cell", "work.*", "id", "copies", "vector").groupBy("cell", "member_slice", "visitor_slice")
+                  .applyInPandas(lambda frame: search(frame, cosine), "id long, n_links long, b long"))
 
 
 def search(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
