@@ -24,7 +24,7 @@ from lakeward.llm.storage import read_corpus, stored
 from lakeward.llm.words import hashed_words, run_hashes
 
 END = np.uint64(0x5851F42D4C957F2D)
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20
 
 
@@ -89,7 +89,7 @@ def answered(frame: pd.DataFrame, buckets: int) -> pd.DataFrame:
     return pd.concat([result, pd.DataFrame([own])]).assign(bucket=bucket)
 
 
-def automaton(block: Block, counts: list[np.ndarray], tokens: int, new: list[float]) -> tuple[list, list]:
+def automaton(block: Block, counts: list[np.ndarray], tokens: int, new: list[float]) -> tuple[list[np.ndarray], list[float]]:
     """Arc and failure weights at every position, by the length of the state they leave.
 
     new[k] is the chance that an n-gram of k + 1 tokens is a new one, estimated by the
@@ -97,34 +97,34 @@ def automaton(block: Block, counts: list[np.ndarray], tokens: int, new: list[flo
     unknown words together have new[0]. After a context h of k tokens it is
     p(w | h) = (1 - new[k]) c(h w) / c(h) + new[k] p(w | shorter h). Where h w was never
     seen, only the second part is left: the failure weight new[k] times the shorter
-    state's arc. A missing arc is None.
+    state's arc. A missing arc is NaN.
     """
     size = len(block.tokens)
     here = np.zeros((len(counts), size))
     for row, count, (_, ends, number) in zip(here, counts, block.grams):
         row[ends] = count[number]
     chance = np.where(here[0] > 0, (1 - new[0]) * here[0] / max(1, tokens), new[0])
-    arcs, failures = [np.log10(chance).tolist()], [None]
+    arcs, failures = [np.log10(chance)], [0.0]
     for length in range(1, len(counts)):
         context = np.concatenate(([0.0], here[length - 1][:-1]))
         chance = np.where(context > 0, (1 - new[length]) * here[length] / np.maximum(context, 1) + new[length] * chance, chance)
-        weights = np.log10(chance).astype(object)
-        weights[here[length] == 0] = None
-        arcs.append(weights.tolist())
+        arcs.append(np.where(here[length] > 0, np.log10(chance), np.nan))
         failures.append(float(np.log10(new[length])))
     return arcs, failures
 
 
-def traverse(arcs: list, failures: list, known: list, start: int, end: int) -> float:
+def traverse(arcs: list[list[float]], failures: list[float], known: list[bool]) -> float:
     """Read one text from left to right and add up the weights on the way."""
     longest = len(arcs) - 1
     state, total = 0, 0.0
-    for at in range(start, end):
-        while state and arcs[state][at] is None:
+    for at, seen in enumerate(known):
+        weight = arcs[state][at]
+        while weight != weight:  # NaN: no such arc, so fall back to the shorter state
             total += failures[state]
             state -= 1
-        total += arcs[state][at]
-        if state < longest and (state or known[at]):
+            weight = arcs[state][at]
+        total += weight
+        if state < longest and (state or seen):
             state += 1
     return total
 
@@ -164,12 +164,12 @@ def scorer(order: int, buckets: int, tokens: int, words: int, new: list[float])
         starts = ends - block.sizes
         base = np.log10((seen + 0.1) / (tokens + 0.1 * (words + 1)))
         arcs, failures = automaton(block, counts, tokens, new)
-        known = (seen > 0).tolist()
+        known = seen > 0
         return pd.DataFrame({
             "doc_id": frame["doc_id"], "held_out": frame["held_out"], "n_tokens": block.sizes,
-            "n_known": np.add.reduceat((seen > 0).astype(np.int64), starts), "train_tokens": tokens,
+            "n_known": np.add.reduceat(known.astype(np.int64), starts), "train_tokens": tokens,
             "base_score": np.add.reduceat(base, starts),
-            "score": [traverse(arcs, failures, known, s, e) for s, e in zip(starts.tolist(), ends.tolist())]})
+            "score": [traverse([a[s:e].tolist() for a in arcs], failures, known[s:e].tolist()) for s, e in zip(starts, ends)]})
 
     return score
 
