@@ -10,7 +10,7 @@ multiplied by how much better or worse its section does than the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from lakeward.llm.storage import read_corpus, stored
 from lakeward.llm.words import hashed_words
 
 FEATURE_BITS = 18
+TEXTS_AT_ONCE = 256
 # A document is kept from this probability on: above one half, as a bad document does more harm than a good one adds.
 LEAST_PROBABILITY = 0.7
 # Punctuation parts words here, so that "word," and "word" are the same feature.
@@ -32,20 +33,20 @@ STYLES = [np.isin(np.arange(256), list(chars)) for chars in
 SIZE = (1 << FEATURE_BITS) + 16 * (len(STYLES) + 1) + 1
 
 
-def features(texts: Sequence[bytes | None]) -> list[np.ndarray]:
+def features(texts: Sequence[bytes | None]) -> Iterator[np.ndarray]:
     """The features present in each text: its distinct words, and bins of its style and variety."""
-    texts = [t or b"" for t in texts]
-    words, counts = hashed_words([t.translate(PARTED) for t in texts], lower=True)
-    words = (words >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
-    result, end = [], 0
-    for text, count in zip(texts, counts):
-        distinct = np.unique(words[end:end + count])
-        end += count
-        used = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-        shares = [used[s].sum() / max(1, len(text)) for s in STYLES] + [len(distinct) / max(1, count)]
-        bins = np.minimum(15, np.round(-2 * np.log2(np.maximum(shares, 1 / 256)))).astype(np.int32)
-        result.append(np.concatenate((distinct, (1 << FEATURE_BITS) + 16 * np.arange(len(bins), dtype=np.int32) + bins)))
-    return result
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        group = [t or b"" for t in texts[start:start + TEXTS_AT_ONCE]]
+        words, counts = hashed_words([t.translate(PARTED) for t in group], lower=True)
+        words = (words >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+        end = 0
+        for text, count in zip(group, counts):
+            distinct = np.unique(words[end:end + count])
+            end += count
+            used = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+            shares = [used[s].sum() / max(1, len(text)) for s in STYLES] + [len(distinct) / max(1, count)]
+            bins = np.minimum(15, np.round(-2 * np.log2(np.maximum(shares, 1 / 256)))).astype(np.int32)
+            yield np.concatenate((distinct, (1 << FEATURE_BITS) + 16 * np.arange(len(bins), dtype=np.int32) + bins))
 
 
 def telling(rows: Sequence[np.ndarray], flawed: np.ndarray, least_score: float = 4.0) -> np.ndarray:
@@ -86,7 +87,7 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int) -> np.ndarray:
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([row.astype(np.int32).tobytes() for row in features(texts)])
+        return pd.Series([row.astype(np.int32).tobytes() for row in features(list(texts))])
 
     rows = (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked), "doc_id")
                 .select("doc_id", packed("text").alias("__row"), *flaws).toPandas().sort_values("doc_id"))
@@ -158,7 +159,7 @@ def document_quality(docs: DataFrame, labels: DataFrame, site: Column, section:
 
     @F.pandas_udf("double")
     def evidence(texts: pd.Series) -> pd.Series:
-        scores = np.array([weights[:, row].sum(axis=1) + weights[:, -1] for row in features(texts)]).reshape(-1, len(weights))
+        scores = np.array([weights[:, row].sum(axis=1) + weights[:, -1] for row in features(list(texts))]).reshape(-1, len(weights))
         return pd.Series((1 / (1 + np.exp(np.clip(scores, -30, 30)))).prod(axis=1))
 
     return judged(stored(rows.select("doc_id", "site", "section", evidence("text").alias("evidence"))))
