@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -29,6 +29,7 @@ VARIANTS = 4
 # Words up to this length are merged many at a time, longer ones by themselves.
 SHORT_WORD = 32
 CHARACTERS_AT_ONCE = 1 << 21
+TEXTS_AT_ONCE = 1_024
 NO_MERGE = np.float32(np.inf)
 
 
@@ -225,15 +226,16 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", dropout:
     column in the input is replaced.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(PieceVocabulary(model_file))
-    encoders: list[Encoder] = []
 
     @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        if not encoders:
-            encoders.append(Encoder(vocabulary.value, dropout, seed))
-        return pd.Series(encoders[0].encode(list(texts)), dtype=object)
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = Encoder(vocabulary.value, dropout, seed)
+        for texts in batches:
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                yield pd.Series(encoder.encode(list(texts[start:start + TEXTS_AT_ONCE])), dtype=object)
 
-    return docs.withColumn("tokens", encoded(text))
+    # Spark would encode again for every later use of the column if it took the function for repeatable.
+    return docs.withColumn("tokens", encoded.asNondeterministic()(text))
 
 
 def decode_tokens(rows: DataFrame, model_file: str, tokens: str = "tokens", name: str = "text") -> DataFrame:
@@ -241,8 +243,10 @@ def decode_tokens(rows: DataFrame, model_file: str, tokens: str = "tokens", name
     pieces = rows.sparkSession.sparkContext.broadcast(PieceVocabulary(model_file).bytes)
 
     @F.pandas_udf("string")
-    def decoded(lists: pd.Series) -> pd.Series:
-        return pd.Series([decode(pieces.value, t) for t in lists], dtype=object)
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for lists in batches:
+            for start in range(0, len(lists), TEXTS_AT_ONCE):
+                yield pd.Series([decode(pieces.value, t) for t in lists[start:start + TEXTS_AT_ONCE]], dtype=object)
 
     return rows.withColumn(name, decoded(tokens))
 
