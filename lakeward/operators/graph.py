@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 from lakeward.session import checkpoint_dir
 
 
-class DepthLimitExceeded(RuntimeError):
-    pass
-
-
-def reachable(step_edges: DataFrame, seeds: DataFrame | None = None,
-              max_depth: int = 100_000) -> DataFrame:
+def reachable(step_edges: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """All (origin, reached, depth) with a walk of ``depth`` >= 1 steps.
 
     ``step_edges`` has columns ``a`` and ``b``: one step leads from a to b.
@@ -42,8 +37,6 @@ def reachable(step_edges: DataFrame, seeds: DataFrame | None = None,
     found = [frontier]
     depth = 1
     while not frontier.isEmpty():
-        if depth >= max_depth:
-            raise DepthLimitExceeded(f"reachability did not converge within {max_depth} steps")
         visited = found[0]
         for part in found[1:]:
             visited = visited.unionByName(part)

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.session import checkpoint_dir
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
@@ -121,13 +123,15 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..n in ``order`` without moving them into one task.
 
-    The rows are range-partitioned and sorted; each row's rank is its
+    The rows are range-partitioned, sorted and checkpointed, since partitions that were
+    computed a second time could have other bounds; each row's rank is its
     position inside its range partition plus the number of rows in the
     partitions before it. The offset table has one row per partition (a
     size fixed by configuration), so it is broadcast. ``order`` must end in
     a unique key.
     """
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     sizes = ordered.groupBy("_part").agg(F.count("*").alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -19,10 +19,14 @@ IDLE_DAYS = 30
 
 
 def dangling(grants: DataFrame, catalog_objects: DataFrame) -> DataFrame:
-    """Grants in force on catalogs, schemas, tables, views or shares missing from the catalog."""
-    known = catalog_objects.select("securable_type", "full_name").distinct()
-    return (grants.where(F.col("securable_type").isin(*GRANTABLE))
-                  .join(known, ["securable_type", "full_name"], "left_anti")
+    """Grants in force on catalogs, schemas, tables, views or shares missing from the catalog.
+
+    Grants on views are logged with the type TABLE, so tables and views count as one type.
+    """
+    kind = F.when(F.col("securable_type") == "VIEW", "TABLE").otherwise(F.col("securable_type"))
+    known = catalog_objects.select(kind.alias("kind"), "full_name").distinct()
+    return (grants.where(F.col("securable_type").isin(*GRANTABLE)).withColumn("kind", kind)
+                  .join(known, ["kind", "full_name"], "left_anti")
                   .select("principal", "privilege", "securable_type", "full_name"))
 
 
@@ -34,7 +38,8 @@ DANGLING_GRANTS_SQL = f"""
 SELECT g.* FROM ({CURRENT_GRANTS_SQL}) g
 WHERE g.securable_type IN ({', '.join(repr(t) for t in GRANTABLE)})
   AND NOT EXISTS (SELECT 1 FROM catalog_objects o
-                  WHERE o.securable_type = g.securable_type AND o.full_name = g.full_name)
+                  WHERE replace(o.securable_type, 'VIEW', 'TABLE') = replace(g.securable_type, 'VIEW', 'TABLE')
+                    AND o.full_name = g.full_name)
 """
 
 

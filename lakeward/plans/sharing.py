@@ -74,9 +74,17 @@ def check_shared_read(spark: SparkSession, catalog_objects: DataFrame, grants: D
         raise ShareRefused(f"{table_full_name} carries a column mask or row filter and cannot be shared")
 
 
+SERVED_TABLE = "main.sales.order_analysis_summary"
+
+
 def shared_read(spark: SparkSession, base: str, recipient: str = "recipient_partner_a",
-                table: str = "main.sales.order_analysis_summary") -> DataFrame:
-    """Serve the shared order summary live (computed from its inputs, not copied)."""
+                table: str = SERVED_TABLE) -> DataFrame:
+    """Serve the shared order summary live (computed from its inputs, not copied).
+
+    It is the only table served this way; any other name is refused.
+    """
+    if table != SERVED_TABLE:
+        raise ShareRefused(f"{table} is not served live")
     check_shared_read(spark, read_table(spark, base, "catalog_objects"),
                       grants_in_force(read_table(spark, base, "grant_log")),
                       current_tags(read_table(spark, base, "tag_log")), recipient, table)

@@ -1,14 +1,16 @@
 """Writing results: documented tables, views, file sinks and lineage records.
 
-Tables are written with ``saveAsTable`` into the session catalog, so their
-files land in the session's warehouse location (shared storage on a
-cluster). Writes replace the whole table; the returned DataFrame reads the
-written data back.
+Every write of a table goes to a new folder under the session's warehouse
+location (shared storage on a cluster), which the session catalog then points
+to. So a table can be replaced from any session, also one whose catalog does not
+know it yet, and readers of the old version are not disturbed. Old versions stay
+until they are cleaned up. Logs are appended to one folder for all sessions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +31,9 @@ def write_table(df: DataFrame, name: str, comment: str | None = None,
                 files: int | None = None) -> DataFrame:
     """Create or replace table ``name`` from ``df`` with optional comments.
 
-    With ``path`` the table is external: its files stay at ``path`` and
-    dropping the table keeps them. ``files`` coalesces the output to that
+    The files go to ``path`` or else to a new folder under the warehouse
+    location; dropping the table keeps them. A managed table of that name, whose
+    files would be lost, is not replaced but raises. ``files`` coalesces the output to that
     many files; it is for small seed tables only and never the default.
     """
     spark = df.sparkSession
@@ -38,13 +41,32 @@ def write_table(df: DataFrame, name: str, comment: str | None = None,
     writer = out.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    _refuse_managed(spark, name)
+    writer.option("path", path or f"{_table_folder(spark, name)}-{uuid.uuid4().hex}").saveAsTable(name)
     document(spark, name, comment, column_comments)
     return spark.table(name)
 
 
+def _table_folder(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.replace('`', '')}"
+
+
+def _refuse_managed(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} exists as a managed table; replacing it would delete its files")
+
+
+def _append_to_log(rows: DataFrame, name: str) -> None:
+    """Append to a log's folder and register the log if this session's catalog lacks it."""
+    spark = rows.sparkSession
+    path = _table_folder(spark, name)
+    rows.write.mode("append").parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=rows.schema)
+
+
 def document(spark: SparkSession, name: str, comment: str | None = None,
              column_comments: Mapping[str, str] | None = None) -> None:
     """Attach a table comment and column comments to an existing table."""
@@ -97,10 +119,8 @@ def external_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     stay). A managed table of that name is never dropped: that would delete
     its data, so it raises instead.
     """
+    _refuse_managed(spark, name)
     if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind != "EXTERNAL":
-            raise ValueError(f"{name} exists as a {kind.lower()} table; not replacing it with files")
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source=fmt, schema=schema,
                               description=comment)
@@ -122,7 +142,7 @@ def record_lineage(spark: SparkSession, sources: Iterable[str], target: str,
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(s, None, target, None, now) for s in sources]
     edges = spark.createDataFrame(rows, LINEAGE_SCHEMA)
-    edges.write.mode("append").format("parquet").saveAsTable(table)
+    _append_to_log(edges, table)
     return edges
 
 
@@ -141,7 +161,7 @@ def record_read(spark: SparkSession, user: str, obj: str, allowed: bool, detail:
     """Append one governed-read record to the audit trail table."""
     now = dt.datetime.now(dt.timezone.utc)
     row = spark.createDataFrame([(now, user, "governedRead", obj, allowed, detail)], AUDIT_TRAIL_SCHEMA)
-    row.write.mode("append").format("parquet").saveAsTable(table)
+    _append_to_log(row, table)
 
 
 def upsert_partitions(batch: DataFrame, target: str, key: str, order_col: str, partition_col: str) -> DataFrame:
