@@ -1,15 +1,13 @@
 """Incremental, restartable jobs: landing audit batches and merging daily fact increments.
 
 Both jobs keep their progress in the output folders themselves, so a
-stopped run resumes after the last committed batch, and a batch that is run
-again rewrites exactly the partition it wrote before (no duplicates, no
-double counting).
+stopped run resumes where it was, and a batch that is run again rewrites
+exactly the partitions it wrote before (no duplicates, no double counting).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,18 +16,13 @@ from pyspark.sql import functions as F
 from lakeward.functions.columns import label, percent
 from lakeward.operators.latest import latest_by, once_per
 from lakeward.plans.factory import HEALTH_MEASURES
-from lakeward.session import STATE_LAYOUT, checkpoint_dir
+from lakeward.session import checkpoint_dir, new_state_dir
+from lakeward.sources.sinks import overwrite_partitions
 from lakeward.sources.tables import AUDIT_SCHEMA, read_factory, read_table
 
 EPOCH = dt.date(1970, 1, 1)
 
 
-def default_location(spark: SparkSession, name: str, base: str) -> str:
-    """A folder under the warehouse for job state, distinct for every input folder."""
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}_{tag}_{STATE_LAYOUT}"
-
-
 def _exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -37,44 +30,32 @@ def _exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(column).parquet(path))
-
-
 # ---------------------------------------------------------------- audit landing
 
 def batch_number(date_col: Column, batch_days: int) -> Column:
-    return F.floor(F.datediff(date_col, F.lit(EPOCH)) / F.lit(batch_days)).cast("long")
+    return F.floor(F.datediff(date_col, F.lit(EPOCH)) / F.lit(batch_days)).cast("long").alias("batch")
 
 
 def land_audit(audit: DataFrame, target: str, batch_days: int = 7) -> DataFrame:
     """Land audit events batch by batch into ``target``, partitioned by event_date.
 
     Batches are consecutive ``batch_days`` of event_date, processed in time
-    order. Each batch is merged with what the target already holds for its
-    dates (one row per event_id) and written over exactly those date
-    partitions. A batch is committed by appending its number to
-    ``<target>_batches``; a restart skips committed batches except the
-    newest one, which may have been landed while still filling and is merged
-    again. Rerunning a batch rewrites the same rows.
+    order. Only batches with events that the target lacks are run, whatever
+    their age, so late events land and a stopped run resumes. Each is merged
+    with what the target already holds for its dates (one row per event_id)
+    and written over exactly those date partitions. Rerunning a batch
+    rewrites the same rows.
     """
     spark = audit.sparkSession
     checkpoint_dir(spark)
-    log_path = target.rstrip("/") + "_batches"
-    log = _exists(spark, log_path)
-    done = {r.batch for r in log.select("batch").distinct().collect()} if log is not None else set()
-    # the newest committed batch may have been landed while still filling: merge it again
-    done.discard(max(done, default=None))
-    numbered = audit.withColumn("_batch", batch_number(F.col("event_date"), batch_days))
-    batches = sorted(r._batch for r in numbered.select("_batch").distinct().collect())
-    for b in batches:
-        if b in done:
-            continue
-        land_batch(numbered.where(F.col("_batch") == b).drop("_batch"), target,
-                   EPOCH + dt.timedelta(days=b * batch_days), EPOCH + dt.timedelta(days=(b + 1) * batch_days - 1))
-        spark.createDataFrame([(b, dt.datetime.now(dt.timezone.utc))], "batch long, committed_at timestamp") \
-             .write.mode("append").parquet(log_path)
+    landed = _exists(spark, target)
+    events = audit.select("event_id", "event_date")
+    missing = events if landed is None else events.join(landed.select("event_id", "event_date"),
+                                                        ["event_id", "event_date"], "left_anti")
+    for (b,) in missing.select(batch_number(F.col("event_date"), batch_days)).distinct().sort(F.col("batch")).collect():
+        first, last = (EPOCH + dt.timedelta(days=n * batch_days) for n in (b, b + 1))
+        last -= dt.timedelta(days=1)
+        land_batch(audit.where(F.col("event_date").between(F.lit(first), F.lit(last))), target, first, last)
     return spark.read.schema(AUDIT_SCHEMA).parquet(target).select(*AUDIT_SCHEMA.fieldNames())
 
 
@@ -87,12 +68,13 @@ def land_batch(batch: DataFrame, target: str, first_day: dt.date, last_day: dt.d
         held = existing.where(F.col("event_date").between(F.lit(first_day), F.lit(last_day)))
         merged = merged.unionByName(held.select(*batch.columns))
     merged = merged.dropDuplicates(["event_id"]).checkpoint()
-    _overwrite_partitions(merged, target, "event_date")
+    overwrite_partitions(merged, target, "event_date")
 
 
 def ingest_audit_incremental(spark: SparkSession, base: str, target: str | None = None,
                              batch_days: int = 7) -> DataFrame:
-    target = target or default_location(spark, "audit_events", base)
+    """Land the audit log of ``base``. A given ``target`` is resumed; without one the job starts anew."""
+    target = target or new_state_dir(spark, "audit_events")
     return land_audit(read_table(spark, base, "audit_log"), target, batch_days)
 
 
@@ -187,11 +169,11 @@ def merge_increments(machines: DataFrame, readings: DataFrame, events: DataFrame
     Layout: ``summary/day=D`` holds, for each machine whose measures changed
     on D, its totals after D; ``readings/id_block=B/day=D`` the reading
     versions of D (a run reads only the id blocks its readings touch);
-    ``increments`` one row per committed day (written last, the commit
-    record). A run merges every pending day after the last committed one (up
-    to ``through``): per-day deltas are added to the committed totals as a
-    running sum per machine, so the totals are never rebuilt from all facts.
-    A stopped run resumes after the last committed day; ``rerun_from``
+    ``increments`` one row per merged day and run (written last, the commit
+    record). A run merges the newest merged day again, since more of its facts
+    may have arrived, and every day after it (up to ``through``): per-day
+    deltas are added to the totals before them as a running sum per machine,
+    so the totals are never rebuilt from all facts. ``rerun_from``
     recomputes from that day on and overwrites the same partitions, which
     leaves the result unchanged.
     """
@@ -200,8 +182,8 @@ def merge_increments(machines: DataFrame, readings: DataFrame, events: DataFrame
     summary_path, state_path, log_path = f"{root}/summary", f"{root}/readings", f"{root}/increments"
     log = _exists(spark, log_path)
     last = log.agg(F.max("day")).first()[0] if log is not None else None
-    if rerun_from is not None and last is not None and rerun_from <= last:
-        last = rerun_from - dt.timedelta(days=1)
+    if last is not None:
+        last = min(last, rerun_from or last) - dt.timedelta(days=1)
     pending = readings.where(_day_range("received_at", last, through))
     state = _exists(spark, state_path)
     prior = None
@@ -224,10 +206,8 @@ def merge_increments(machines: DataFrame, readings: DataFrame, events: DataFrame
                                                       for c in HEALTH_MEASURES])
         if last is not None:
             totals = totals.where(F.col("day") > F.lit(last))
-        _overwrite_partitions(totals, summary_path, "day")
-        (current.withColumn("id_block", _id_block())
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("id_block", "day").parquet(state_path))
+        overwrite_partitions(totals, summary_path, "day")
+        overwrite_partitions(current.withColumn("id_block", _id_block()), state_path, "id_block", "day")
         days = daily.select("day").distinct().withColumn("committed_at", F.current_timestamp())
         days.write.mode("append").parquet(log_path)
     summary = _exists(spark, summary_path)
@@ -243,8 +223,9 @@ def merge_increments(machines: DataFrame, readings: DataFrame, events: DataFrame
 
 
 def upsert_machine_health(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Machine health of ``base``. A given ``target`` is resumed; without one the job starts anew."""
     checkpoint_dir(spark)
-    target = target or default_location(spark, "machine_health_increments", base)
+    target = target or new_state_dir(spark, "machine_health_increments")
     return merge_increments(read_factory(spark, base, "machines"), read_factory(spark, base, "sensor_readings"),
                             read_factory(spark, base, "production_events"),
                             read_factory(spark, base, "quality_inspections"), target)

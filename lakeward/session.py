@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,7 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Uses the cluster's ``spark.checkpoint.dir`` when set. When it is unset
     (a fresh local session), a folder under the session's warehouse directory
-    is used, which on a cluster is shared storage as well.
+    is used. On a cluster that has to be shared storage, so a warehouse on the
+    local file system is refused there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -47,28 +48,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local[") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 
 
-# Layout version of job state folders; a change of layout starts fresh state instead of misreading old state.
-STATE_LAYOUT = "v2"
+def new_state_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for the state of a job that is not told where to resume.
 
-
-def state_dir(spark: SparkSession, name: str) -> str:
-    """A named folder for job state (stream checkpoints, batch markers).
-
-    Placed beside the checkpoint folder so that it is on shared storage.
+    Placed in the checkpoint folder so that it is on shared storage.
     """
-    base = checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/{name}_{STATE_LAYOUT}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path`` or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

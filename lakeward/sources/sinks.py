@@ -181,8 +181,6 @@ def upsert_partitions(batch: DataFrame, target: str, key: str, order_col: str, p
     spark = batch.sparkSession
     checkpoint_dir(spark)
     parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not parts:
-        return batch
     merged = batch
     try:
         stored = spark.read.parquet(target).where(F.col(partition_col).isin(parts))
@@ -190,11 +188,20 @@ def upsert_partitions(batch: DataFrame, target: str, key: str, order_col: str, p
     except AnalysisException:
         pass
     merged = latest_by(merged, key, order_col, [c for c in batch.columns if c != key]).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_col).parquet(target))
+    overwrite_partitions(merged, target, partition_col)
     return merged
 
 
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions that ``df`` has rows for.
+
+    Rows are brought together by partition first, so a partition gets few files; adaptive
+    execution splits the large ones over several tasks.
+    """
+    (df.hint("rebalance", *[F.col(c) for c in columns]).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+
+
 def table_format_sink(df: DataFrame, name: str, fmt: str, properties: Mapping[str, str] | None = None,
                       replace: bool = False) -> DataFrame:
     """Create table ``name`` in ``fmt`` with table properties through the V2 writer.

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.functions.columns import label, micros
 from lakeward.operators.latest import latest_by
-from lakeward.session import state_dir
+from lakeward.session import new_state_dir
 from lakeward.sources.sinks import upsert_partitions
 from lakeward.sources.tables import FACTORY_SCHEMAS
 
@@ -71,9 +71,8 @@ def hourly_counts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_critical_alerts_hourly(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    import hashlib
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    target = target or state_dir(spark, f"stream_alerts_{tag}")
+    """Hourly counts over the readings in ``base``. A given ``target`` is resumed; without one the stream starts anew."""
+    target = target or new_state_dir(spark, "stream_alerts")
     start_alerts(spark, base, target, glob="sensor_readings.parquet").awaitTermination()
     return hourly_counts(spark, target)
 

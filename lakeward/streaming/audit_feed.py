@@ -1,10 +1,9 @@
 """Streaming alert feed of permission and sharing changes from the audit log.
 
-Repeated deliveries carry the same event id and event time, so they are
-dropped by stream de-duplication on (event_id, event_time) under a one-day
-event-time watermark, which bounds the de-duplication state. Alerts are
-appended to a Parquet folder through the file sink, whose commit log makes
-the append exactly-once across restarts.
+Events may land late and more than once. Every micro-batch merges its alerts by event
+id into an alerts table partitioned by event day, and touches only the days it has events of.
+So each event is there once, however late or often it lands, and a batch replayed after
+a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -13,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeward.session import state_dir
+from lakeward.session import new_state_dir
+from lakeward.sources.sinks import upsert_partitions
 from lakeward.sources.tables import AUDIT_SCHEMA
 
 CHANGE_ACTIONS = ("updatePermissions", "createShare", "updateShare", "createRecipient")
+ALERT_SCHEMA = "event_id string, event_time timestamp, user string, action_name string, object string"
 
 
-def change_alerts(audit: DataFrame, watermark: str = "1 day") -> DataFrame:
+def change_alerts(audit: DataFrame) -> DataFrame:
+    """One alert per delivered permission or sharing change, with the day of the event."""
     params = F.col("request_params")
     obj = F.coalesce(F.try_element_at(params, F.lit("full_name_arg")), F.try_element_at(params, F.lit("name")))
     return (audit.where(F.col("action_name").isin(*CHANGE_ACTIONS))
-                 .withWatermark("event_time", watermark)
-                 .dropDuplicates(["event_id", "event_time"])
                  .select("event_id", "event_time", F.col("user_identity.email").alias("user"), "action_name",
-                         obj.alias("object")))
+                         obj.alias("object"), F.to_date("event_time").alias("day")))
+
+
+def merge_alerts(batch: DataFrame, alerts_path: str) -> None:
+    upsert_partitions(batch, alerts_path, "event_id", "event_time", "day")
 
 
 def start_feed(spark: SparkSession, source_dir: str, alerts_path: str, glob: str | None = None,
@@ -37,19 +41,23 @@ def start_feed(spark: SparkSession, source_dir: str, alerts_path: str, glob: str
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    writer = (change_alerts(reader.parquet(source_dir)).writeStream.format("parquet").outputMode("append")
-              .option("path", alerts_path)
+    writer = (change_alerts(reader.parquet(source_dir)).writeStream
+              .foreachBatch(lambda batch, _: merge_alerts(batch, alerts_path))
               .option("checkpointLocation", checkpoint or alerts_path.rstrip("/") + "_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def alerts_table(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """All alerts so far, one row per event."""
+    return spark.read.schema(f"{ALERT_SCHEMA}, day date").parquet(alerts_path).drop("day")
+
+
 def stream_audit_permission_changes(spark: SparkSession, base: str, alerts_path: str | None = None) -> DataFrame:
-    import hashlib
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    alerts_path = alerts_path or state_dir(spark, f"permission_alerts_{tag}")
+    """Alerts of the audit log in ``base``. A given ``alerts_path`` is resumed; without one the feed starts anew."""
+    alerts_path = alerts_path or new_state_dir(spark, "permission_alerts")
     start_feed(spark, base, alerts_path, glob="audit_log.parquet").awaitTermination()
-    return spark.read.parquet(alerts_path)
+    return alerts_table(spark, alerts_path)
 
 
 STREAM_AUDIT_PERMISSION_CHANGES_SQL = f"""

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.functions.columns import label
 from lakeward.operators.latest import latest_by
-from lakeward.session import state_dir
+from lakeward.session import new_state_dir
 from lakeward.sources.sinks import upsert_partitions
 from lakeward.sources.tables import FACTORY_SCHEMAS, read_factory
 
@@ -82,10 +82,11 @@ def readings_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_ingest_readings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Run the ingestion stream over the readings in ``base`` until caught up; return the table."""
-    import hashlib
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    target = target or state_dir(spark, f"stream_readings_{tag}")
+    """Run the ingestion stream over the readings in ``base`` until caught up; return the table.
+
+    A given ``target`` is resumed; without one the stream starts anew.
+    """
+    target = target or new_state_dir(spark, "stream_readings")
     query = start_ingest(spark, base, read_factory(spark, base, "machines"), target, glob="sensor_readings.parquet")
     query.awaitTermination()
     return readings_table(spark, target)

@@ -80,13 +80,12 @@ def test_alert_stream_resumes_without_double_counting(spark):
 def test_permission_feed_delivers_each_event_once(spark):
     paths, landing = _landing("audit_log", "event_time", 3)
     alerts_path = os.path.join(tempfile.mkdtemp(prefix="feed-"), "alerts")
-    _release(paths, landing, 2)
-    audit_feed.start_feed(spark, landing, alerts_path).awaitTermination()
-    _release(paths, landing, 3)
-    audit_feed.start_feed(spark, landing, alerts_path).awaitTermination()
-    audit_feed.start_feed(spark, landing, alerts_path).awaitTermination()
-    result = spark.read.parquet(alerts_path)
-    assert_same(result, duck(_base()), audit_feed.STREAM_AUDIT_PERMISSION_CHANGES_SQL)
+    # the newest file lands first, and the middle one lands twice
+    for released in ([paths[2]], [paths[1]], paths):
+        for p in released:
+            os.link(p, os.path.join(landing, f"{len(os.listdir(landing))}.parquet"))
+        audit_feed.start_feed(spark, landing, alerts_path, max_files=1).awaitTermination()
+    assert_same(audit_feed.alerts_table(spark, alerts_path), duck(_base()), audit_feed.STREAM_AUDIT_PERMISSION_CHANGES_SQL)
 
 
 def _health(spark, target, **kw):
@@ -124,6 +123,33 @@ def test_audit_landing_resumes_and_reruns(spark):
     assert again.select("event_id").distinct().count() == again.count()
 
 
+def test_health_merge_takes_the_rest_of_a_day(spark):
+    from lakeward.plans.factory import MACHINE_HEALTH_SUMMARY_SQL
+    target = tempfile.mkdtemp(prefix="health-")
+    machines, *facts = (read_factory(spark, _base(), name) for name in
+                        ("machines", "sensor_readings", "production_events", "quality_inspections"))
+    noon = "timestamp_ntz'2026-04-10 12:00:00'"
+    times = ("received_at", "event_time", "inspection_time")
+    incremental.merge_increments(machines, *[f.where(f"{t} < {noon}") for f, t in zip(facts, times)], target)
+    assert_same(incremental.merge_increments(machines, *facts, target), duck(_base()), MACHINE_HEALTH_SUMMARY_SQL)
+
+
+def test_late_audit_events_land_on_old_dates(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="late-"), "audit")
+    audit = read_table(spark, _base(), "audit_log")
+    incremental.land_audit(audit.where("pmod(hash(event_id), 3) > 0"), target)
+    assert_same(incremental.land_audit(audit, target), duck(_base()), incremental.INGEST_AUDIT_INCREMENTAL_SQL)
+
+
+def test_jobs_without_a_target_start_anew(spark):
+    folder = tempfile.mkdtemp(prefix="replaced-")
+    rows = pq.read_table(os.path.join(_base(), "audit_log.parquet"))
+    for size in (200, 50):
+        pq.write_table(rows.slice(0, size), os.path.join(folder, "audit_log.parquet"))
+        expected = len(set(rows.slice(0, size)["event_id"].to_pylist()))
+        assert incremental.ingest_audit_incremental(spark, folder).count() == expected
+
+
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_dedup_output_is_a_fixed_point(spark, folder):
     from lakeward.plans.factory import deduplicated_readings
