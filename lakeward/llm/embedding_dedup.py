@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from lakeward.llm.components import connected_components
 from lakeward.llm.storage import read_corpus, stored
 
-# Cells aim at this many vectors, of which one task compares at most about as many with as many visitors.
-CELL_SIZE = 4_096
+# Cells aim at this many vector components. One task compares at most about twice as many with as many of visitors.
+CELL_VALUES = 1 << 20
 MOST_PIVOTS = 1_024
 VISITORS_AT_ONCE = 512
 
@@ -54,9 +54,10 @@ def range_links(classes: DataFrame, cosine: float) -> DataFrame:
     radius = float(np.sqrt(2 - 2 * cosine)) + 1e-9
     sizes = {row["dims"]: row["n"] for row in classes.groupBy(F.size("vector").alias("dims")).agg(F.count("*").alias("n")).collect()}
     budget = max(1, MOST_PIVOTS // max(1, len(sizes)))
+    full = {dims: max(256, CELL_VALUES // dims) for dims in sizes}
     pivots = {}
     for dims, n in sizes.items():
-        wanted = min(budget, -(-n // CELL_SIZE))
+        wanted = min(budget, -(-n // full[dims]))
         rows = classes.where(F.size("vector") == dims).orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").toPandas()
         pivots[dims] = directions(rows["vector"])
     first_cell = dict(zip(pivots, np.cumsum([0] + [len(p) for p in pivots.values()]).tolist()))
@@ -93,7 +94,8 @@ def range_links(classes: DataFrame, cosine: float) -> DataFrame:
 
     routed = classes.mapInPandas(visits, "id long, copies long, vector array<double>, cell int, at_home boolean")
     # A full cell is cut into slices of members and of visitors; each pair of slices is a task's work.
-    cuts = [(c, max(1, -(-int(m) // (2 * CELL_SIZE))), max(1, -(-int(v) // (2 * CELL_SIZE)))) for c, (m, v) in enumerate(zip(members, visitors))]
+    most = [2 * full[dims] for dims, p in pivots.items() for _ in p]
+    cuts = [(c, max(1, -(-int(m) // size)), max(1, -(-int(v) // size))) for c, (m, v, size) in enumerate(zip(members, visitors, most))]
     plan = spark.createDataFrame(cuts or [(0, 1, 1)], "cell int, member_slices int, visitor_slices int")
     slices = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
@@ -107,29 +109,37 @@ def range_links(classes: DataFrame, cosine: float) -> DataFrame:
 
 
 def search(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Count each visitor's links to the members, and connect what is linked."""
+    """Count each visitor's links to other members, and connect what is linked.
+
+    Products of 32-bit numbers find the pairs that may be linked. Their error has a bound, by
+    which the limit is lowered, so none is missed. Double precision then decides.
+    """
     members, visitors = frame[frame["member"]], frame[~frame["member"]]
+    found = [pd.DataFrame({"id": [], "n_links": [], "b": []})]
     if not len(members) or not len(visitors):
-        return pd.DataFrame({"id": [], "n_links": [], "b": []})
+        return found[0]
     base, ids, copies = directions(members["vector"]), members["id"].to_numpy(), members["copies"].to_numpy()
-    found = []
+    rough, limit = base.astype(np.float32).T, np.float32(cosine - (base.shape[1] + 4) * 2.0 ** -23)
+    none = np.iinfo(np.int64).max
     for start in range(0, len(visitors), VISITORS_AT_ONCE):
         part = visitors.iloc[start:start + VISITORS_AT_ONCE]
-        names = part["id"].to_numpy()
-        close = directions(part["vector"]) @ base.T >= cosine
-        close |= names[:, None] == ids[None, :]
-        found.append(pd.DataFrame({"id": names, "n_links": close @ copies, "b": pd.NA}))
-        # Both sides take over the smallest id that they are linked to until nothing changes.
-        rows, columns = np.flatnonzero(close.sum(axis=1) > 0), np.flatnonzero(close.sum(axis=0) > 0)
-        close = close[np.ix_(rows, columns)]
-        if not close.size:
+        names, own = part["id"].to_numpy(), directions(part["vector"])
+        near = own.astype(np.float32) @ rough >= limit
+        _, visitor, member = np.intersect1d(names, ids, assume_unique=True, return_indices=True)
+        near[visitor, member] = False
+        rows = np.flatnonzero(near.any(axis=1))
+        if not len(rows):
             continue
+        columns = np.flatnonzero(near[rows].any(axis=0))
         left, right = names[rows], ids[columns]
-        root, before = np.minimum(left, np.where(close, right, np.iinfo(np.int64).max).min(axis=1)), None
+        close = (own[rows] @ base[columns].T >= cosine) & (left[:, None] != right)
+        found.append(pd.DataFrame({"id": left, "n_links": close @ copies[columns], "b": pd.NA}))
+        # Both sides take over the smallest id that they are linked to until nothing changes.
+        root, before = np.minimum(left, np.where(close, right, none).min(axis=1)), None
         while before is None or (root != before).any():
             before = root
-            reached = np.minimum(right, np.where(close, root[:, None], np.iinfo(np.int64).max).min(axis=0))
-            root = np.minimum(root, np.where(close, reached, np.iinfo(np.int64).max).min(axis=1))
+            reached = np.minimum(right, np.where(close, root[:, None], none).min(axis=0))
+            root = np.minimum(root, np.where(close, reached, none).min(axis=1))
         links = pd.DataFrame({"id": np.concatenate((left, right)), "b": np.concatenate((root, reached))})
         found.append(links[links["id"] != links["b"]].assign(n_links=pd.NA))
     return pd.concat(found).astype("Int64")[["id", "n_links", "b"]]
@@ -149,10 +159,11 @@ def embedding_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "emb
     valid = rows.where("vec_id IS NOT NULL").where(usable("vector")).withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0)))
     classes = stored(valid.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     links = stored(range_links(classes, cosine))
-    counts = links.where("b IS NULL").groupBy("id").agg((F.sum("n_links") - 1).alias("n_links"))
+    counts = links.where("b IS NULL").groupBy("id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links.where("b IS NOT NULL").select(F.col("id").alias("a"), "b"))
-    named = (counts.join(components, counts["id"] == components["node"], "left")
-                   .select("id", "n_links", F.coalesce("component", "id").alias("component_id")))
+    named = (classes.select("id", "copies").join(counts, "id", "left").join(components, F.col("id") == F.col("node"), "left")
+                    .select("id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                            F.coalesce("component", "id").alias("component_id")))
     members = valid.join(classes, "vector").select("vec_id", "id").join(named, "id").select(
         F.col("vec_id").alias("member"), "n_links", "component_id").distinct()
     return (rows.join(members, rows["vec_id"] == members["member"], "left")
