@@ -140,3 +140,62 @@ FROM catalog_objects WHERE securable_type IN ('TABLE', 'VIEW')
   AND split_part(full_name, '.', 2) NOT IN ('information_schema')
 GROUP BY 1
 """
+
+
+def statement_ranks(query_log: DataFrame, k: int = 3) -> DataFrame:
+    """Per table, the ``k`` statements run most often on it, with their runs and distinct users.
+
+    Statements are the same only if their whole texts are equal.
+    """
+    runs = (query_log.groupBy("table_full_name", "statement_text")
+                     .agg(F.count("*").alias("n"), F.count_distinct("user_email").alias("users")))
+    ranked = top_k_per_group(runs, ["table_full_name"], [F.col("n").desc(), F.col("statement_text").asc()], k)
+    return ranked.select("table_full_name", "rank", "statement_text", "n", "users")
+
+
+def frequent_statements(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    return statement_ranks(read_table(spark, base, "query_log"), k)
+
+
+FREQUENT_STATEMENTS_SQL = """
+WITH s AS (SELECT table_full_name, statement_text, count(*) AS n, count(DISTINCT user_email) AS users
+           FROM query_log GROUP BY ALL)
+SELECT table_full_name, CAST(row_number() OVER (PARTITION BY table_full_name ORDER BY n DESC, statement_text) AS INTEGER) AS rank,
+       statement_text, n, users
+FROM s QUALIFY rank <= 3
+"""
+
+
+def undocumented(catalog_objects: DataFrame) -> DataFrame:
+    """Tables and views without a comment, or with columns without one.
+
+    A comment of blanks only counts as missing.
+    """
+    missing = F.trim(F.coalesce("comment", F.lit(""))) == ""
+    columns = (catalog_objects.where(F.col("securable_type") == "COLUMN")
+                              .groupBy(parent_name("full_name").alias("full_name"))
+                              .agg(F.count("*").alias("columns"),
+                                   F.sort_array(F.collect_list(F.when(missing, last_part("full_name")))).alias("undocumented")))
+    return (catalog_objects.where(F.col("securable_type").isin("TABLE", "VIEW"))
+                           .select("object_id", "full_name", "owner", missing.alias("comment_missing"))
+                           .join(columns, "full_name", "left")
+                           .select("object_id", "full_name", "owner", "comment_missing",
+                                   F.coalesce("columns", F.lit(0)).alias("columns"),
+                                   F.coalesce("undocumented", F.array().cast("array<string>")).alias("undocumented"))
+                           .where(F.col("comment_missing") | (F.size("undocumented") > 0)))
+
+
+def documentation_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return undocumented(_objects(spark, base))
+
+
+DOCUMENTATION_GAPS_SQL = r"""
+WITH o AS (SELECT *, trim(coalesce(comment, '')) = '' AS missing FROM catalog_objects),
+c AS (SELECT regexp_extract(full_name, '^(.*)\.[^.]*$', 1) AS full_name, count(*) AS columns,
+             list_sort(coalesce(list(regexp_extract(full_name, '[^.]*$')) FILTER (missing), [])) AS undocumented
+      FROM o WHERE securable_type = 'COLUMN' GROUP BY 1)
+SELECT o.object_id, o.full_name, o.owner, o.missing AS comment_missing, coalesce(c.columns, 0) AS columns,
+       coalesce(c.undocumented, []) AS undocumented
+FROM o LEFT JOIN c USING (full_name)
+WHERE o.securable_type IN ('TABLE', 'VIEW') AND (o.missing OR len(c.undocumented) > 0)
+"""

@@ -351,3 +351,42 @@ UNION ALL SELECT 'lineitem', count(*) FROM lineitem
   WHERE l_orderkey IN (SELECT o_orderkey FROM orders ORDER BY o_orderkey LIMIT 5000)
 """
 
+
+
+def sourcing_risk(lineitem: DataFrame, part: DataFrame, supplier: DataFrame) -> DataFrame:
+    """Per ordered part, its number of suppliers and the share of the largest one in the quantity.
+
+    Quantities are added up per part and supplier first, so a part that holds many of the
+    lines costs no more than its suppliers. Lines without a part, a supplier or a finite
+    quantity don't count.
+    """
+    quantity = F.col("l_quantity").cast("double")
+    sold = (lineitem.where(F.col("l_partkey").isNotNull() & F.col("l_suppkey").isNotNull()
+                           & (F.abs(quantity) < F.lit(float("inf"))))
+                    .groupBy(F.col("l_partkey").cast("long").alias("p_partkey"), F.col("l_suppkey").cast("long").alias("suppkey"))
+                    .agg(F.sum((F.round(quantity * 100)).cast("long")).alias("cents")))
+    top = F.max(F.struct("cents", (-F.col("suppkey")).alias("negated")))
+    parts = (sold.groupBy("p_partkey").agg(F.count("*").alias("suppliers"), F.sum("cents").alias("total"), top.alias("top"))
+                 .select("p_partkey", "suppliers", "total", F.col("top.cents").alias("most"), (-F.col("top.negated")).alias("top_suppkey")))
+    sign = F.when(F.col("total") < 0, -1).otherwise(1)
+    return (parts.join(part.select(F.col("p_partkey").cast("long"), "p_name"), "p_partkey", "left")
+                 .join(supplier.select(F.col("s_suppkey").cast("long").alias("top_suppkey"), F.col("s_name").alias("top_supplier")),
+                       "top_suppkey", "left")
+                 .select("p_partkey", "p_name", "suppliers", (F.col("total") / 100).alias("total_quantity"), "top_suppkey",
+                         "top_supplier", half_up_ratio(F.col("most") * sign * 100, F.abs("total"), 1).alias("top_share_pct")))
+
+
+def part_sourcing_risk(spark: SparkSession, base: str) -> DataFrame:
+    return sourcing_risk(*[read_table(spark, base, name) for name in ("lineitem", "part", "supplier")])
+
+
+PART_SOURCING_RISK_SQL = """
+WITH s AS (SELECT l_partkey AS p_partkey, l_suppkey, sum(CAST(l_quantity AS DECIMAL(18, 2))) AS q FROM lineitem
+           WHERE l_partkey IS NOT NULL AND l_suppkey IS NOT NULL AND l_quantity IS NOT NULL AND isfinite(l_quantity) GROUP BY ALL),
+r AS (SELECT *, sum(q) OVER w AS total, count(*) OVER w AS suppliers,
+             row_number() OVER (PARTITION BY p_partkey ORDER BY q DESC, l_suppkey) AS place
+      FROM s WINDOW w AS (PARTITION BY p_partkey))
+SELECT r.p_partkey, p_name, suppliers, CAST(total AS DOUBLE) AS total_quantity, l_suppkey AS top_suppkey, s_name AS top_supplier,
+       CASE WHEN total <> 0 THEN CAST(round(q * 100 / total, 1) AS DOUBLE) END AS top_share_pct
+FROM r LEFT JOIN part p ON p.p_partkey = r.p_partkey LEFT JOIN supplier ON s_suppkey = l_suppkey WHERE place = 1
+"""

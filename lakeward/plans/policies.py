@@ -69,6 +69,10 @@ class AccessDenied(PermissionError):
     pass
 
 
+class AmbiguousFilter(ValueError):
+    """A row filter takes one column, but its tag is on several of a table."""
+
+
 @dataclass
 class GovernedReader:
     """Reads tables as a given caller would see them under the policies."""
@@ -99,6 +103,8 @@ class GovernedReader:
         bound = self.bound_columns(table_full_name)
         out = df
         for p in self.policies:
+            if p.kind == "ROW FILTER" and len(bound.get(p.name, [])) > 1:
+                raise AmbiguousFilter(f"{p.name} matches several columns of {table_full_name}: {', '.join(bound[p.name])}")
             if p.kind == "ROW FILTER" and p.applies_to(groups):
                 for col in bound.get(p.name, []):
                     out = out.where(segment_predicate(col, groups))

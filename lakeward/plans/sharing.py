@@ -17,6 +17,15 @@ class ShareRefused(PermissionError):
     pass
 
 
+def share_readers(catalog_objects: DataFrame, grants: DataFrame) -> DataFrame:
+    """(recipient, share) for every recipient that a grant in force lets read a share."""
+    recipients = (catalog_objects.where(F.col("securable_type") == "RECIPIENT")
+                                 .select(F.col("full_name").alias("recipient")).distinct())
+    return (grants.where((F.col("securable_type") == "SHARE") & (F.col("privilege") == "SELECT"))
+                  .select(F.col("principal").alias("recipient"), F.col("full_name").alias("share"))
+                  .join(recipients, "recipient", "left_semi"))
+
+
 def entitlements(catalog_objects: DataFrame, grants: DataFrame) -> DataFrame:
     """(share, recipient, table_full_name) for every entitled recipient and shared table."""
     shares = (catalog_objects.where(F.col("securable_type") == "SHARE")
@@ -24,12 +33,7 @@ def entitlements(catalog_objects: DataFrame, grants: DataFrame) -> DataFrame:
                                      F.explode(F.coalesce(F.col("shared_objects"),
                                                           F.array().cast("array<string>"))).alias("table_full_name"))
                              .distinct())
-    recipients = (catalog_objects.where(F.col("securable_type") == "RECIPIENT")
-                                 .select(F.col("full_name").alias("recipient")).distinct())
-    granted = (grants.where((F.col("securable_type") == "SHARE") & (F.col("privilege") == "SELECT"))
-                     .select(F.col("principal").alias("recipient"), F.col("full_name").alias("share"))
-                     .join(recipients, "recipient", "left_semi"))
-    return granted.join(shares, "share").select("share", "recipient", "table_full_name")
+    return share_readers(catalog_objects, grants).join(shares, "share").select("share", "recipient", "table_full_name")
 
 
 def share_entitlements(spark: SparkSession, base: str) -> DataFrame:
@@ -92,3 +96,33 @@ def shared_read(spark: SparkSession, base: str, recipient: str = "recipient_part
 
 
 SHARED_READ_SQL = ORDER_SUMMARY_SQL
+
+
+def contents(catalog_objects: DataFrame, grants: DataFrame) -> DataFrame:
+    """Every share with each table in it and the number of recipients that can read the share.
+
+    A share without tables has one row with a null table.
+    """
+    shares = catalog_objects.where(F.col("securable_type") == "SHARE")
+    tables = (shares.select(F.col("full_name").alias("share"), F.explode("shared_objects").alias("table_full_name"))
+                    .where("table_full_name IS NOT NULL").distinct())
+    readers = share_readers(catalog_objects, grants).groupBy("share").agg(F.count_distinct("recipient").alias("recipients"))
+    return (shares.select(F.col("full_name").alias("share")).distinct().join(tables, "share", "left")
+                  .join(readers, "share", "left")
+                  .select("share", "table_full_name", F.coalesce("recipients", F.lit(0)).alias("recipients")))
+
+
+def share_contents(spark: SparkSession, base: str) -> DataFrame:
+    return contents(read_table(spark, base, "catalog_objects"), grants_in_force(read_table(spark, base, "grant_log")))
+
+
+SHARE_CONTENTS_SQL = f"""
+WITH s AS (SELECT DISTINCT full_name AS share FROM catalog_objects WHERE securable_type = 'SHARE'),
+t AS (SELECT DISTINCT full_name AS share, unnest(shared_objects) AS table_full_name
+      FROM catalog_objects WHERE securable_type = 'SHARE')
+SELECT s.share, t.table_full_name,
+       (SELECT count(DISTINCT principal) FROM ({CURRENT_GRANTS_SQL}) g
+        WHERE g.securable_type = 'SHARE' AND g.privilege = 'SELECT' AND g.full_name = s.share
+          AND g.principal IN (SELECT full_name FROM catalog_objects WHERE securable_type = 'RECIPIENT')) AS recipients
+FROM s LEFT JOIN (SELECT * FROM t WHERE table_full_name IS NOT NULL) t USING (share)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.columns import last_part
+from lakeward.functions.columns import last_part, percent
 from lakeward.functions.identity import ADMIN_GROUPS, ALL_USERS, SEGMENT_GROUPS
 from lakeward.operators.joins import pair_with_all
 from lakeward.operators.tags import (CURRENT_TAGS_SQL, GOVERNED_TAGS, TAG_VALID_SQL, current_tags as replay_tags,
@@ -263,3 +263,61 @@ WHERE securable_type IN ('TABLE', 'VIEW') AND EXISTS (
     AND t.catalog_name || '.' || t.schema_name || '.' || t.table_name = o.full_name)
 """
 
+
+
+# Parts of column names that suggest personal or financial data.
+SENSITIVE_WORDS = ("email", "phone", "address", "birth", "salary", "balance", "acctbal")
+
+
+def coverage(catalog_objects: DataFrame, tags: DataFrame, words=SENSITIVE_WORDS) -> DataFrame:
+    """Per schema, how many columns have a sensitivity tag, and the untagged ones with a name like ``words``."""
+    parts = F.split("full_name", r"\.")
+    place = ["catalog_name", "schema_name", "table_name", "column_name"]
+    columns = (catalog_objects.where(F.col("securable_type") == "COLUMN").select("full_name").distinct()
+                              .select("full_name", *[parts[k].alias(name) for k, name in enumerate(place)]))
+    tagged = (tags.where((F.col("tag_name") == "sensitivity") & F.col("column_name").isNotNull())
+                  .select(*place, F.lit(True).alias("tagged")))
+    suspect = F.col("tagged").isNull() & F.lower("column_name").rlike("|".join(words))
+    return (columns.join(tagged, place, "left")
+                   .groupBy(F.concat_ws(".", "catalog_name", "schema_name").alias("schema_full_name"))
+                   .agg(F.count("*").alias("columns"), F.count("tagged").alias("tagged_columns"),
+                        F.sort_array(F.collect_list(F.when(suspect, F.col("full_name")))).alias("suspects"))
+                   .select("schema_full_name", "columns", "tagged_columns",
+                           percent("tagged_columns", "columns", 1).alias("tagged_pct"), "suspects"))
+
+
+def tag_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return coverage(read_table(spark, base, "catalog_objects"), _tags(spark, base))
+
+
+TAG_COVERAGE_SQL = f"""
+WITH t AS (SELECT DISTINCT [catalog_name, schema_name, table_name, column_name] AS parts FROM ({CURRENT_TAGS_SQL})
+           WHERE tag_name = 'sensitivity' AND column_name IS NOT NULL),
+c AS (SELECT full_name, string_split(full_name, '.') AS parts FROM catalog_objects WHERE securable_type = 'COLUMN' GROUP BY ALL),
+m AS (SELECT c.*, t.parts IS NOT NULL AS tagged FROM c LEFT JOIN t ON c.parts = t.parts)
+SELECT parts[1] || '.' || parts[2] AS schema_full_name, count(*) AS columns, count(*) FILTER (tagged) AS tagged_columns,
+       (2000 * count(*) FILTER (tagged) + count(*)) // (2 * count(*)) / 10.0 AS tagged_pct,
+       list_sort(coalesce(list(full_name) FILTER (NOT tagged AND regexp_matches(lower(parts[4]), '{'|'.join(SENSITIVE_WORDS)}')), []))
+         AS suspects
+FROM m GROUP BY 1
+"""
+
+
+def ambiguous(tags: DataFrame, tag_name: str, tag_value: str) -> DataFrame:
+    """Tables on which one tag marks two or more columns, so that a filter can't tell which to use."""
+    return (tags.where((F.col("tag_name") == tag_name) & (F.col("tag_value") == tag_value) & F.col("column_name").isNotNull())
+                .groupBy(F.concat_ws(".", "catalog_name", "schema_name", "table_name").alias("table_full_name"))
+                .agg(F.sort_array(F.collect_set("column_name")).alias("columns"))
+                .where(F.size("columns") > 1))
+
+
+def ambiguous_row_filters(spark: SparkSession, base: str) -> DataFrame:
+    """Tables whose rows can't be filtered by sales domain; a governed read refuses them."""
+    return ambiguous(_tags(spark, base), "domain", "sales")
+
+
+AMBIGUOUS_ROW_FILTERS_SQL = f"""
+SELECT catalog_name || '.' || schema_name || '.' || table_name AS table_full_name, list_sort(list(DISTINCT column_name)) AS columns
+FROM ({CURRENT_TAGS_SQL}) WHERE tag_name = 'domain' AND tag_value = 'sales' AND column_name IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT column_name) > 1
+"""

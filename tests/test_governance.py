@@ -159,3 +159,12 @@ def test_governed_read_job_on_tables(spark):
     raw = spark.read.parquet(f"{base}/customer.parquet")
     assert out.schema == raw.schema
     assert out.count() <= raw.count()
+
+
+def test_row_filter_refuses_a_table_with_two_matching_columns(spark):
+    from lakeward.plans.policies import AmbiguousFilter, GovernedReader
+    tags = spark.createDataFrame([("main", "sales", "t", c, "domain", "sales") for c in ("a", "b")],
+                                 "catalog_name string, schema_name string, table_name string, column_name string, "
+                                 "tag_name string, tag_value string")
+    with pytest.raises(AmbiguousFilter, match="a, b"):
+        GovernedReader(tags).apply(spark.range(1), "main.sales.t", {"account users"})
