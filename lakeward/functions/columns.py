@@ -115,6 +115,14 @@ def micros(ts: str | Column) -> Column:
     return micro_diff(ts, F.lit(EPOCH_LOCAL).cast(T.TimestampNTZType()))
 
 
+HOUR_US = 3_600_000_000
+
+
+def time_slice(ts: str | Column, hours: int = 1) -> Column:
+    """Number of the slice of ``hours`` hours that a timestamp falls in; it grows with time."""
+    return F.floor(micros(ts) / F.lit(hours * HOUR_US))
+
+
 def half_up_ratio(numerator: str | Column, denominator: str | Column, scale: int) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``scale`` places, as double.
 

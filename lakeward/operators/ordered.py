@@ -3,7 +3,7 @@
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task; a
 machine, sensor or user holding a large share of the rows then becomes one
 huge sort. These helpers window per (key, bucket) instead, where the bucket
-is a coarse slice of the ordering (a calendar day of the timestamp), and
+is a coarse slice of the ordering (such as an hour of the timestamp), and
 repair the bucket edges from a small per-bucket summary that has one row per
 (key, bucket). The summary is windowed per key, but it holds only as many
 rows as the key has buckets.
@@ -45,7 +45,7 @@ def with_neighbour(df: DataFrame, key: Sequence[str], order: Sequence[str], buck
     """Add struct column ``alias`` holding ``fields`` of the previous or next row.
 
     Rows are ordered by ``order`` (ascending, unique within a key) inside
-    each ``key``. ``bucket`` must be monotone in the order (e.g. the day of
+    each ``key``. ``bucket`` must be monotone in the order (e.g. the hour of
     the first order column); pass the name of an existing column to keep it,
     so that a following ordered step reuses the same partitioning. The
     result is NULL for the first (prev) or last (next) row of a key.

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.columns import count_if, micros
+from lakeward.functions.columns import count_if, micros, time_slice
 from lakeward.operators.latest import once_per
 from lakeward.operators.ordered import carry_forward, top_k, with_neighbour
 from lakeward.operators.tags import CURRENT_TAGS_SQL, current_tags
@@ -227,19 +227,19 @@ def sessions(audit: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFr
     """Per user, runs of events separated by more than ``gap_minutes`` of inactivity.
 
     Session starts are found from each event's predecessor and carried
-    forward to the following events; both steps window per (user, day) so a
+    forward to the following events; both steps window per (user, hour) so a
     busy service account is spread over many tasks.
     """
     events = (audit.where(F.col("user_identity.email").isNotNull())
                    .select("event_id", "event_time", F.col("user_identity.email").alias("user_email"),
                            F.col("response.status_code").alias("status_code"))
                    .transform(lambda d: once_per(d, "event_id")))
-    events = events.withColumn("_day", F.to_date("event_time"))
-    prev = with_neighbour(events, ["user_email"], ["event_time", "event_id"], "_day", [], "prev", "pv")
+    events = events.withColumn("_hour", time_slice("event_time"))
+    prev = with_neighbour(events, ["user_email"], ["event_time", "event_id"], "_hour", [], "prev", "pv")
     gap = micros("event_time") - micros(F.col("pv.event_time"))
     starts = prev.withColumn("_start", F.when(F.col("pv").isNull() | (gap > F.lit(gap_minutes * 60_000_000)),
                                                F.struct("event_time", "event_id")))
-    tagged = carry_forward(starts, ["user_email"], ["event_time", "event_id"], "_day", "_start", "_session")
+    tagged = carry_forward(starts, ["user_email"], ["event_time", "event_id"], "_hour", "_start", "_session")
     return (tagged.groupBy("user_email", "_session")
                   .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
                        F.count("*").alias("events"), count_if(F.col("status_code") == 403).alias("denied"))

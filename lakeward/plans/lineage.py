@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.operators.graph import reachable, strongly_connected
+from lakeward.operators.graph import nearest, reachable, strongly_connected
 from lakeward.operators.ordered import top_k
+from lakeward.operators.tags import CURRENT_TAGS_SQL, current_tags
 from lakeward.sources.tables import read_table
 
 
@@ -102,15 +103,17 @@ SELECT changed, affected, CAST(depth AS INTEGER) AS depth FROM r
 """
 
 
+def column_edges(lineage: DataFrame) -> DataFrame:
+    """(source, target) column pairs, each a struct of table ``t`` and column ``c``."""
+    names = ["source_table_full_name", "source_column_name", "target_table_full_name", "target_column_name"]
+    return lineage.dropna(subset=names).select(
+        F.struct(F.col(names[0]).alias("t"), F.col(names[1]).alias("c")).alias("source"),
+        F.struct(F.col(names[2]).alias("t"), F.col(names[3]).alias("c")).alias("target"))
+
+
 def column_upstream(lineage: DataFrame) -> DataFrame:
     """Source columns behind every output column, with the shortest path length."""
-    rows = lineage.where(F.col("source_table_full_name").isNotNull() & F.col("source_column_name").isNotNull()
-                         & F.col("target_table_full_name").isNotNull() & F.col("target_column_name").isNotNull())
-    steps = rows.select(F.struct(F.col("target_table_full_name").alias("t"),
-                                 F.col("target_column_name").alias("c")).alias("a"),
-                        F.struct(F.col("source_table_full_name").alias("t"),
-                                 F.col("source_column_name").alias("c")).alias("b"))
-    closure = reachable(steps)
+    closure = reachable(column_edges(lineage).select(F.col("target").alias("a"), F.col("source").alias("b")))
     return closure.select(F.col("origin.t").alias("target_table"), F.col("origin.c").alias("target_column"),
                           F.col("reached.t").alias("source_table"), F.col("reached.c").alias("source_column"),
                           F.col("depth").cast("int"))
@@ -140,8 +143,7 @@ SELECT target_table, target_column, source_table, source_column, CAST(depth AS I
 
 def cycles(lineage: DataFrame) -> DataFrame:
     """Tables on lineage cycles with their strongly connected component."""
-    closure = upstream(lineage).select(F.col("target").alias("origin"), F.col("source").alias("reached"))
-    scc = strongly_connected(closure)
+    scc = strongly_connected(table_edges(lineage).select(F.col("source").alias("a"), F.col("target").alias("b")))
     return scc.select(F.col("node").alias("full_name"), "component", F.col("size").cast("long"))
 
 
@@ -156,3 +158,45 @@ m AS (SELECT a.target AS node, a.source AS other FROM c a JOIN c b ON a.target =
       WHERE a.target IN (SELECT node FROM on_cycle))
 SELECT node AS full_name, min(other) AS component, count(*) AS size FROM m GROUP BY node
 """
+
+
+def unmasked_copies(lineage: DataFrame, tags: DataFrame) -> DataFrame:
+    """Columns that derive from a confidential column but aren't tagged confidential.
+
+    ``distance`` counts the steps from the closest confidential column, and
+    ``sensitivity`` is the column's own tag, NULL without one.
+    """
+    own = (tags.where((F.col("tag_name") == "sensitivity") & F.col("column_name").isNotNull())
+               .select(F.concat_ws(".", "catalog_name", "schema_name", "table_name").alias("table_full_name"),
+                       "column_name", F.col("tag_value").alias("sensitivity")))
+    confidential = own.where("sensitivity = 'confidential'").select(
+        F.struct(F.col("table_full_name").alias("t"), F.col("column_name").alias("c")).alias("a"))
+    steps = column_edges(lineage).select(F.col("source").alias("a"), F.col("target").alias("b"))
+    copies = nearest(steps, confidential).select(F.col("node.t").alias("table_full_name"), F.col("node.c").alias("column_name"),
+                                                 F.col("depth").alias("distance"))
+    return (copies.join(own, ["table_full_name", "column_name"], "left")
+                  .where("sensitivity IS NULL OR sensitivity <> 'confidential'")
+                  .select("table_full_name", "column_name", "sensitivity", "distance"))
+
+
+def unmasked_sensitive_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Copies of confidential columns that the tag-driven mask misses."""
+    return unmasked_copies(_edges(spark, base), current_tags(read_table(spark, base, "tag_log")))
+
+
+UNMASKED_SENSITIVE_COPIES_SQL = f"""
+WITH RECURSIVE tag AS (
+  SELECT catalog_name || '.' || schema_name || '.' || table_name AS t, column_name AS c, tag_value AS v
+  FROM ({CURRENT_TAGS_SQL}) WHERE tag_name = 'sensitivity' AND column_name IS NOT NULL),
+e AS (SELECT DISTINCT source_table_full_name AS st, source_column_name AS sc,
+                      target_table_full_name AS tt, target_column_name AS tc
+      FROM lineage_edges WHERE source_table_full_name IS NOT NULL AND source_column_name IS NOT NULL
+        AND target_table_full_name IS NOT NULL AND target_column_name IS NOT NULL),
+r(t, c, d) USING KEY (t, c) AS (
+  SELECT t, c, 0 FROM tag WHERE v = 'confidential'
+  UNION
+  SELECT e.tt, e.tc, min(r.d) + 1 FROM r JOIN e ON e.st = r.t AND e.sc = r.c
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.r k WHERE k.t = e.tt AND k.c = e.tc) GROUP BY ALL)
+SELECT r.t AS table_full_name, r.c AS column_name, tag.v AS sensitivity, CAST(r.d AS INTEGER) AS distance
+FROM r LEFT JOIN tag USING (t, c) WHERE tag.v IS DISTINCT FROM 'confidential'
+"""

@@ -1,9 +1,9 @@
 """Time-ordered machine and sensor jobs: run intervals, runtime, gaps, smoothing.
 
 Ordering happens per machine or sensor. Because one machine holds a large
-share of all facts, the ordered steps window per (machine or sensor, day)
-and repair the day edges from a per-day summary (``operators.ordered``),
-so no single task has to sort a whole hot machine.
+share of all facts, the ordered steps window per (machine or sensor, hour)
+and repair the hour edges from a per-hour summary (``operators.ordered``),
+so no single task has to sort a whole hot machine or even one of its days.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.functions.columns import half_up_ratio, label, micros, minutes_between
+from lakeward.functions.columns import HOUR_US, half_up_ratio, label, micros, minutes_between, time_slice
 from lakeward.operators.latest import current_readings, once_per
 from lakeward.operators.ordered import with_neighbour
 from lakeward.sources.tables import read_factory
 
-HOUR_US = 3_600_000_000
+# Rolling averages are computed in slices of this many hours, or of the window where that is longer.
+SLICE_HOURS = 4
 
 
 def run_intervals(events: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def run_intervals(events: DataFrame) -> DataFrame:
     ev = once_per(events.select("event_id", "machine_id", "event_type", "event_time"), "event_id")
     ss = (ev.withColumn("kind", label("event_type"))
             .where(F.col("kind").isin("start", "stop")))
-    nb = with_neighbour(ss, ["machine_id"], ["event_time", "event_id"], F.to_date("event_time"),
+    nb = with_neighbour(ss, ["machine_id"], ["event_time", "event_id"], time_slice("event_time"),
                         ["kind"], direction="next", alias="nx")
     stop = F.when(F.col("nx.kind") == "stop", F.col("nx.event_time"))
     return (nb.where(F.col("kind") == "start")
@@ -101,7 +102,7 @@ FROM o WHERE us > 0 GROUP BY machine_id, day
 def reading_gaps(readings: DataFrame, threshold_minutes: int = 60) -> DataFrame:
     """Consecutive current readings of a sensor more than ``threshold_minutes`` apart."""
     cur = current_readings(readings, ["sensor_id", "reading_time"])
-    nb = with_neighbour(cur, ["sensor_id"], ["reading_time", "reading_id"], F.to_date("reading_time"),
+    nb = with_neighbour(cur, ["sensor_id"], ["reading_time", "reading_id"], time_slice("reading_time"),
                         [], direction="prev", alias="pv")
     gap_us = micros("reading_time") - micros(F.col("pv.reading_time"))
     return (nb.where(F.col("pv").isNotNull() & (gap_us > F.lit(threshold_minutes * 60_000_000)))
@@ -132,19 +133,18 @@ FROM p WHERE prev_time IS NOT NULL AND reading_time - prev_time > INTERVAL 60 MI
 def rolling_average(readings: DataFrame, window_us: int = HOUR_US) -> DataFrame:
     """Trailing average of each sensor's values over (t - 1 hour, t] at every reading.
 
-    Windows run per (sensor, day). A reading from the last hour of a day is
-    also copied into the next day's partition as context only, so a window
-    that reaches back across midnight still sees it; only a day's own rows
-    are emitted. Each partition is bounded by a sensor's rows of one day.
+    Windows run per sensor and slice of a few hours. A reading that a window of the next
+    slice can reach is also copied there as context only; only a slice's own rows
+    are emitted. Each partition is bounded by a sensor's rows of two slices.
     """
     cur = current_readings(readings, ["sensor_id", "reading_time", "value"])
-    own = cur.withColumn("_day", F.to_date("reading_time")).withColumn("_own", F.lit(True))
-    next_midnight = F.date_add(F.col("_day"), 1).cast(T.TimestampNTZType())
-    context = (own.where(micros(next_midnight) - micros("reading_time") < F.lit(window_us))
-                  .withColumn("_day", F.date_add(F.col("_day"), 1))
-                  .withColumn("_own", F.lit(False)))
-    both = own.unionByName(context).withColumn("_us", micros("reading_time"))
-    w = Window.partitionBy("sensor_id", "_day").orderBy("_us").rangeBetween(-(window_us - 1), 0)
+    hours = max(SLICE_HOURS, -(-window_us // HOUR_US))
+    own = (cur.withColumn("_us", micros("reading_time")).withColumn("_slice", time_slice("reading_time", hours))
+              .withColumn("_own", F.lit(True)))
+    context = (own.where((F.col("_slice") + 1) * F.lit(hours * HOUR_US) - F.col("_us") < F.lit(window_us))
+                  .withColumn("_slice", F.col("_slice") + 1).withColumn("_own", F.lit(False)))
+    both = own.unionByName(context)
+    w = Window.partitionBy("sensor_id", "_slice").orderBy("_us").rangeBetween(-(window_us - 1), 0)
     n = F.count("value").over(w)
     total = F.sum("value").over(w)
     return (both.withColumn("rolling_n", n)
@@ -259,3 +259,52 @@ p AS (SELECT sensor_id, max(reading_time) AS last_reading_time,
 SELECT s.sensor_id, s.sensor_name, s.sensor_type, p.last_reading_time
 FROM sensors s LEFT JOIN p USING (sensor_id) WHERE coalesce(p.recent, 0) = 0
 """
+
+
+def precursors(events: DataFrame, readings: DataFrame, hours: int = 24) -> DataFrame:
+    """For every error event, the machine's warning and critical readings in the ``hours`` before it.
+
+    Errors and readings are never paired. Each error looks up how many readings its machine
+    had before its start and before its end, and takes the difference. These running
+    counts are kept per (machine, hour), with the sums of earlier hours added, so
+    that a busy machine is spread over many tasks.
+    """
+    errors = (once_per(events.select("event_id", "machine_id", "event_type", "event_time"), "event_id")
+              .where(label("event_type") == "error").drop("event_type"))
+    begin = F.col("event_time") - F.make_dt_interval(hours=F.lit(hours))
+    asked = errors.select("*", F.explode(F.map_from_arrays(F.array(F.lit(1), F.lit(-1)), F.array("event_time", begin))).alias("sign", "at"))
+    alarms = (current_readings(readings.withColumns({"warning": (label("status") == "warning").cast("int"),
+                                                     "critical": (label("status") == "critical").cast("int")}),
+                               ["machine_id", "reading_time", "warning", "critical"])
+              .where("machine_id IS NOT NULL AND warning + critical > 0")
+              .select("machine_id", F.col("reading_time").alias("at"), "warning", "critical"))
+    rows = asked.unionByName(alarms, allowMissingColumns=True).withColumn("us", micros("at")).withColumn("hour", time_slice("at"))
+    sums = {"warnings": F.sum("warning"), "criticals": F.sum("critical"), "last": F.max(F.when(F.col("critical") == 1, F.col("at")))}
+    inside = Window.partitionBy("machine_id", "hour").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("machine_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hourly = rows.groupBy("machine_id", "hour").agg(*[total.alias(name) for name, total in sums.items()])
+    before = hourly.select("machine_id", "hour", F.sum("warnings").over(earlier).alias("old_warnings"),
+                           F.sum("criticals").over(earlier).alias("old_criticals"), F.max("last").over(earlier).alias("old_last"))
+    counted = (rows.withColumns({name: total.over(inside) for name, total in sums.items()}).where("sign IS NOT NULL")
+                   .join(before, ["machine_id", "hour"], "left"))
+    change = lambda name: F.sum(F.col("sign") * (F.coalesce(name, F.lit(0)) + F.coalesce(f"old_{name}", F.lit(0)))).alias(name)
+    last = F.max(F.when(F.col("sign") == 1, F.greatest("last", "old_last")))
+    return (counted.groupBy("event_id", "machine_id", "event_time").agg(change("warnings"), change("criticals"), last.alias("last"))
+                   .select("event_id", "machine_id", "event_time", "warnings", "criticals",
+                           F.when(F.col("last") >= begin, F.col("last")).alias("last_critical_time")))
+
+
+def error_precursors(spark: SparkSession, base: str, hours: int = 24) -> DataFrame:
+    """Whether alarms announced each machine error a day ahead."""
+    return precursors(read_factory(spark, base, "production_events"), read_factory(spark, base, "sensor_readings"), hours)
+
+
+ERROR_PRECURSORS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, machine_id, event_time FROM production_events WHERE lower(trim(event_type)) = 'error'),
+r AS (SELECT machine_id, reading_time, lower(trim(status)) AS status FROM sensor_readings
+      QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at DESC) = 1)
+SELECT event_id, e.machine_id, event_time, count(*) FILTER (status = 'warning') AS warnings,
+       count(*) FILTER (status = 'critical') AS criticals, max(reading_time) FILTER (status = 'critical') AS last_critical_time
+FROM e LEFT JOIN r ON r.machine_id = e.machine_id AND reading_time >= event_time - INTERVAL 24 HOUR AND reading_time < event_time
+GROUP BY ALL
+"""

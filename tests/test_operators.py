@@ -13,11 +13,12 @@ from lakeward.functions.bands import band_label
 from lakeward.functions.columns import half_up_ratio, percent
 from lakeward.functions.identity import slug
 from lakeward.operators.grants import grants_in_force
-from lakeward.operators.graph import reachable, strongly_connected
+from lakeward.operators.graph import nearest, reachable, strongly_connected
 from lakeward.operators.latest import current_readings
 from lakeward.operators.ordered import carry_forward, global_rank, top_k, with_neighbour
 from lakeward.operators.sampling import stratified_sample
 from lakeward.operators.tags import current_tags
+from lakeward.plans.machine_time import rolling_average, run_intervals
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -177,10 +178,42 @@ def test_reachable_matches_bfs_with_cycles_and_diamonds(spark):
     df = spark.createDataFrame(edges, "a string, b string")
     got = {(r.origin, r.reached): r.depth for r in reachable(df).collect()}
     assert got == _bfs_closure(set(edges))
-    scc = {r.node: (r.component, r.size) for r in strongly_connected(reachable(df)).collect()}
+    scc = {r.node: (r.component, r.size) for r in strongly_connected(df).collect()}
     assert scc == {"b": ("b", 3), "c": ("b", 3), "d": ("b", 3), "e": ("e", 1)}
 
 
+def test_components_and_distances_of_a_random_graph(spark):
+    draw = random.Random(4)
+    edges = [(f"n{draw.randrange(60):02}", f"n{draw.randrange(60):02}") for _ in range(75)]
+    edges += [("n15", "a1"), ("a1", "a2"), ("a2", "a1"), ("a2", "z0"), ("z0", "z1"), ("z1", "z2"), ("z2", "z1"), ("z2", "z3")]
+    df = spark.createDataFrame(edges, "a string, b string")
+    closure = _bfs_closure(set(edges))
+    members = {a: [b for b in {n for e in edges for n in e} if (a, b) in closure and (b, a) in closure] for a, b in closure if a == b}
+    assert len({min(m) for m in members.values()}) > 1
+    assert {r.node: (r.component, r.size) for r in strongly_connected(df).collect()} == {n: (min(m), len(m)) for n, m in members.items()}
+    seeds = {edges[0][0], edges[1][0]}
+    expected = {}
+    for (a, b), depth in closure.items():
+        if a in seeds:
+            expected[b] = min(depth, expected.get(b, depth))
+    assert {r.node: r.depth for r in nearest(df, spark.createDataFrame([(s,) for s in seeds], "a string")).collect()} == expected
+    assert strongly_connected(df.limit(0)).count() == 0
+
+
+def test_one_busy_day_is_spread_over_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        readings = spark.range(5_000).selectExpr("id AS reading_id", "1L AS sensor_id", "CAST(1 AS DECIMAL(10,2)) AS value",
+                                                 "TIMESTAMP_NTZ'2026-03-01' + make_dt_interval(0, 0, 0, id * 17) AS reading_time",
+                                                 "TIMESTAMP_NTZ'2026-03-05' AS received_at")
+        events = readings.selectExpr("reading_id AS event_id", "sensor_id AS machine_id", "'start' AS event_type", "reading_time AS event_time")
+        for result in (rolling_average(readings), run_intervals(events)):
+            held = [r["n"] for r in result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+            assert sum(held) == 5_000 and len(held) > 2 and max(held) < 3_500
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_reachable_from_seeds(spark):
     edges = [("a", "b"), ("b", "c"), ("x", "y")]
     df = spark.createDataFrame(edges, "a string, b string")
