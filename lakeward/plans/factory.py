@@ -80,8 +80,8 @@ FROM ({CURRENT_READINGS_SQL}) GROUP BY lower(trim(status))
 
 def critical_counts(readings: DataFrame) -> DataFrame:
     """Critical current readings per machine (machines outside the master included)."""
-    cur = current_readings(readings, ["machine_id", "status"])
-    return (cur.where(label("status") == "critical")
+    cur = current_readings(readings.withColumn("critical", label("status") == "critical"), ["machine_id", "critical"])
+    return (cur.where("critical")
                .groupBy("machine_id").agg(F.count("*").alias("criticals")))
 
 
@@ -247,14 +247,13 @@ def reading_measures(readings: DataFrame) -> DataFrame:
     Raw readings (with received_at) are reduced to their current version
     first; a warehouse table keyed by reading_id is already current.
     """
-    if "received_at" in readings.columns:
-        cur = current_readings(readings, ["machine_id", "status"])
-    else:
-        cur = readings.select("machine_id", "status")
     s = label("status")
+    cur = readings.withColumns({"warning": s == "warning", "critical": s == "critical"})
+    if "received_at" in readings.columns:
+        cur = current_readings(cur, ["machine_id", "warning", "critical"])
     return (cur.groupBy("machine_id")
-               .agg(count_if(s == "warning").alias("sensor_warning_count"),
-                    count_if(s == "critical").alias("sensor_critical_count")))
+               .agg(count_if(F.col("warning")).alias("sensor_warning_count"),
+                    count_if(F.col("critical")).alias("sensor_critical_count")))
 
 
 def event_measures(events: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.identity import SEGMENT_GROUPS
 from lakeward.operators.tags import current_tags
+from lakeward.plans.lineage import unmasked_copies
 from lakeward.plans.policies import AccessDenied, GovernedReader, Policy
 from lakeward.plans.tags import governed_table_read
 
@@ -168,3 +169,12 @@ def test_row_filter_refuses_a_table_with_two_matching_columns(spark):
                                  "tag_name string, tag_value string")
     with pytest.raises(AmbiguousFilter, match="a, b"):
         GovernedReader(tags).apply(spark.range(1), "main.sales.t", {"account users"})
+
+
+def test_copies_of_confidential_columns_are_found_through_cycles(spark, tags):
+    step = lambda a, b: (f"main.sales.{a}", "c_acctbal", f"main.sales.{b}", "c_acctbal")
+    edges = [step("customer", "copy"), step("customer", "copy"), step("copy", "later"), step("later", "copy"), step("later", "customer"),
+             step("other", "copy"), ("main.sales.customer", None, "main.sales.later", None)]
+    names = "source_table_full_name string, source_column_name string, target_table_full_name string, target_column_name string"
+    found = unmasked_copies(spark.createDataFrame(edges, names), tags).collect()
+    assert sorted(map(tuple, found)) == [("main.sales.copy", "c_acctbal", None, 1), ("main.sales.later", "c_acctbal", None, 2)]
