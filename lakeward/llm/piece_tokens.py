@@ -18,19 +18,20 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import sentencepiece
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.storage import read_corpus
 from lakeward.llm.words import mixed
 
-# A word has this many segmentations for each seed; its occurrences take turns.
-VARIANTS = 4
 # Words up to this length are merged many at a time, longer ones by themselves.
 SHORT_WORD = 32
 CHARACTERS_AT_ONCE = 1 << 21
 TEXTS_AT_ONCE = 1_024
 NO_MERGE = np.float32(np.inf)
+BEYOND = np.iinfo(np.int32).min
+ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PieceVocabulary:
@@ -56,9 +57,9 @@ class PieceVocabulary:
                        for k in range(1, len(text)) if text[:k] in self.ids and text[k:] in self.ids)
         self.pairs = np.array([p[0] for p in pairs] + [2 ** 63 - 1], np.int64)
         self.pair_ranks = np.array([p[1] for p in pairs] + [NO_MERGE], np.float32)
-        self.pair_pieces = np.array([p[2] for p in pairs] + [0], np.int64)
+        self.pair_pieces = np.array([p[2] for p in pairs] + [0], np.int32)
         # Characters outside the vocabulary are kept as negative numbers until they become bytes.
-        self.characters = -1 - np.arange(0x110000, dtype=np.int64)
+        self.characters = -1 - np.arange(0x110000, dtype=np.int32)
         for text, number in self.ids.items():
             if len(text) == 1:
                 self.characters[ord(text)] = number
@@ -72,9 +73,8 @@ class Encoder:
 
     def __init__(self, vocabulary: PieceVocabulary, dropout: float, seed: int):
         self.vocabulary = vocabulary
-        self.seed = np.uint64(seed * 0x9E3779B97F4A7C15 % 2 ** 64)
+        self.seed = np.uint64(seed * int(ODD) % 2 ** 64)
         self.limit = np.uint64(dropout * 2 ** 32)
-        self.variants = VARIANTS if self.limit else 1
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for an empty one. As the model expects, a space is put in front."""
@@ -88,7 +88,7 @@ class Encoder:
         return result + self.encode_part(part)
 
     def encode_part(self, texts: list[str]) -> list[np.ndarray]:
-        """Cut texts into words, merge each distinct word once, and put the texts together again."""
+        """Cut texts into words, merge them, and put the texts together again."""
         words = [self.vocabulary.units.findall(" " + text) if text else [] for text in texts]
         counts = np.array([len(w) for w in words], np.int64)
         if not counts.sum():
@@ -97,100 +97,119 @@ class Encoder:
         numbers = np.fromiter((seen.setdefault(word, len(seen)) for word in chain.from_iterable(words)), np.int64, counts.sum())
         distinct = np.array(list(seen), dtype=object)
         ends = np.cumsum(counts)
-        turn = np.arange(ends[-1]) - np.repeat(ends - counts - np.array([len(t) for t in texts]), counts)
-        version = numbers * self.variants + turn % self.variants
-        needed = np.zeros(len(distinct) * self.variants, bool)
-        needed[version] = True
-        merged = self.merge(distinct[np.flatnonzero(needed) // self.variants], np.flatnonzero(needed) % self.variants)
-        sizes = np.array([len(m) for m in merged])
-        at = (np.cumsum(needed) - 1)[version]
+        if self.limit:
+            place = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
+            hashes = np.array([xxhash.xxh3_64_intdigest(text.encode()) for text in texts], np.uint64)
+            merged, sizes, at = self.merge(distinct, numbers, mixed(np.repeat(hashes ^ self.seed, counts) + place.astype(np.uint64) * ODD))
+        else:
+            merged, sizes, at = self.merge(distinct, np.arange(len(distinct)), np.zeros(len(distinct), np.uint64))
+            at = at[numbers]
         lengths = sizes[at]
         stops = np.cumsum(lengths)
         source = np.arange(stops[-1]) + np.repeat((np.cumsum(sizes) - sizes)[at] - (stops - lengths), lengths)
-        tokens = np.concatenate(merged).astype(np.int32)[source]
-        return np.split(tokens, np.concatenate(([0], stops))[ends[:-1]])
+        return np.split(merged[source], np.concatenate(([0], stops))[ends[:-1]])
 
-    def skipped(self, variant: np.ndarray, place: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """Keyed hash of candidate merges: where in the word they are and which piece they make."""
-        key = (variant.astype(np.uint64) << np.uint64(56)) + (place.astype(np.uint64) << np.uint64(24)) + piece.astype(np.uint64)
-        return mixed(mixed(key + np.uint64(1)) ^ self.seed) >> np.uint64(32) < self.limit
+    def skipped(self, keys: np.ndarray, turn: np.ndarray | np.uint64) -> np.ndarray:
+        """Whether occurrences of words skip the candidate merge whose turn it is, by a keyed hash."""
+        return mixed(keys ^ turn) >> np.uint64(32) < self.limit
 
-    def merge(self, words: np.ndarray, variants: np.ndarray) -> list[np.ndarray]:
-        """The ids of each word in the given variant."""
-        result: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
+    def merge(self, words: np.ndarray, numbers: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The segmentations that occur, as ids one after another and their sizes, and which of them each occurrence has.
+
+        An occurrence is the number of its word and the key that decides what it skips.
+        """
         lengths = np.array([len(w) for w in words])
-        for low in range(0, SHORT_WORD, 4):
-            group = np.flatnonzero((lengths > low) & (lengths <= low + 4))
+        kind = np.where(lengths > SHORT_WORD, SHORT_WORD // 4, (lengths - 1) // 4)
+        order = np.argsort(kind[numbers].astype(np.int8), kind="stable")
+        groups = np.split(order, np.cumsum(np.bincount(kind[numbers], minlength=SHORT_WORD // 4 + 1))[:-1])
+        ids, sizes, at, found = [], [], np.empty(len(numbers), np.int64), 0
+        row = np.empty(len(words), np.int64)
+        for k, group in enumerate(groups[:-1]):
             if len(group):
-                for at, ids in zip(group, self.merge_together(words[group], lengths[group], variants[group])):
-                    result[at] = ids
-        for at in np.flatnonzero(lengths > SHORT_WORD):
-            result[at] = self.merge_long(words[at], variants[at])
-        foreign = np.concatenate(result) < 0
-        if foreign.any():
-            for at in np.unique(np.repeat(np.arange(len(result)), [len(ids) for ids in result])[foreign]):
-                result[at] = self.with_bytes(result[at])
-        return result
+                members = np.flatnonzero(kind == k)
+                row[members] = np.arange(len(members))
+                for part, size, which, place in self.merge_together(words[members], lengths[members], row[numbers[group]], keys[group]):
+                    at[group[which]] = place + found
+                    found += len(size)
+                    ids.append(part)
+                    sizes.append(size)
+        for which in groups[-1]:
+            ids.append(self.merge_long(words[numbers[which]], keys[which]))
+            sizes.append(np.array([len(ids[-1])]))
+            at[which] = found
+            found += 1
+        return *self.with_bytes(np.concatenate(ids), np.concatenate(sizes)), at
 
     def candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and piece of merging neighbours; an infinite rank where no piece would result."""
         known = self.vocabulary
-        pair = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
+        pair = np.where((left >= 0) & (right >= 0), left.astype(np.int64) << 32 | right, -1)
         at = np.searchsorted(known.pairs, pair)
         return np.where(known.pairs[at] == pair, known.pair_ranks[at], NO_MERGE), known.pair_pieces[at]
 
-    def merge_together(self, words: np.ndarray, lengths: np.ndarray, variants: np.ndarray) -> list[np.ndarray]:
-        """The agendas of many words at once: each step takes the best candidate of every word."""
+    def merge_together(self, words: np.ndarray, lengths: np.ndarray, rows: np.ndarray,
+                       keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """The agendas of many words at once: each step takes the best candidate of every word.
+
+        Occurrences of a word share its row until one skips a merge that another makes; then the
+        row is doubled. Yields the segmentations that are complete after each step: their ids, their
+        sizes, the occurrences that have them, and which of them each has.
+        """
         width = int(lengths.max())
         pieces = self.vocabulary.characters[np.array(list(words), dtype=f"U{width}").view(np.uint32).reshape(len(words), width)]
-        beyond = np.iinfo(np.int64).min
-        pieces[np.arange(width) >= lengths[:, None]] = beyond
-        pieces = np.column_stack((pieces, np.full(len(words), beyond)))
+        columns = np.arange(width + 1, dtype=np.int32)
+        pieces[columns[:-1] >= lengths[:, None]] = BEYOND
+        pieces = np.column_stack((pieces, np.full(len(words), BEYOND, np.int32)))
         ranks, made = self.candidates(pieces[:, :-1], pieces[:, 1:])
-        sizes, active = lengths.copy(), np.arange(len(words))
-        columns = np.arange(width + 1)
-        while True:
-            best = ranks[active].argmin(axis=1)
-            going = ranks[active, best] < NO_MERGE
-            active, best = active[going], best[going]
-            if not len(active):
-                return [row[:size] for row, size in zip(pieces, sizes)]
-            piece = made[active, best]
+        active, turn = np.arange(len(rows)), 0
+        while len(active):
+            line = np.arange(len(pieces))
+            best = ranks.argmin(axis=1)
+            ended = ranks[line, best] == NO_MERGE
+            if ended.any():
+                whole, over = pieces[ended], ended[rows]
+                inside = whole != BEYOND
+                yield whole[inside], inside.sum(axis=1), active[over], (np.cumsum(ended) - 1)[rows[over]]
+                active, rows, keys = active[~over], rows[~over], keys[~over]
+            piece = made[line, best]
+            # Rows that make their merge come first, then those that skip it.
             if self.limit:
-                skip = self.skipped(variants[active], best, piece)
-                ranks[active[skip], best[skip]] = NO_MERGE
-                rows, best, piece = active[~skip], best[~skip], piece[~skip]
-            else:
-                rows = active
+                rows = rows + len(line) * self.skipped(keys, np.uint64(turn))
+            turn += 1
+            used = np.zeros(2 * len(line), bool)
+            used[rows] = True
+            rows = (np.cumsum(used) - 1)[rows]
+            merging = np.count_nonzero(used[:len(line)])
+            source = np.flatnonzero(used) % len(line)
+            pieces, ranks, made, best, piece = pieces[source], ranks[source], made[source], best[source], piece[source]
+            ranks[np.arange(merging, len(source)), best[merging:]] = NO_MERGE
             # Close the gap that the right-hand piece leaves, and look at the two new pairs.
-            shift = np.minimum(columns + (columns > best[:, None]), width)
-            moved = np.take_along_axis(pieces[rows], shift, axis=1)
-            moved[:, -1] = beyond
-            moved[np.arange(len(rows)), best] = piece
-            pieces[rows] = moved
-            shift = np.minimum(shift[:, :-1], width - 1)
-            ranks[rows], made[rows] = np.take_along_axis(ranks[rows], shift, axis=1), np.take_along_axis(made[rows], shift, axis=1)
-            ranks[rows, -1] = NO_MERGE
-            sizes[rows] -= 1
+            line, best = np.arange(merging), best[:merging]
+            behind = columns[:-1] > best[:, None]
+            for table in (pieces, ranks, made):
+                table[:merging, :-1] = np.where(behind[:, :table.shape[1] - 1], table[:merging, 1:], table[:merging, :-1])
+            ranks[:merging, -1] = NO_MERGE
+            pieces[line, best] = piece[:merging]
             for place in (best, best - 1):
-                inside = (place >= 0) & (place < width)
-                row, place = rows[inside], place[inside]
+                row = np.flatnonzero((place >= 0) & (place < width))
+                place = place[row]
                 ranks[row, place], made[row, place] = self.candidates(pieces[row, place], pieces[row, place + 1])
 
-    def merge_long(self, word: str, variant: int) -> np.ndarray:
+    def merge_long(self, word: str, key: np.uint64) -> np.ndarray:
         """The agenda of one long word, kept as a heap."""
         pieces = self.vocabulary.characters[np.frombuffer(word.encode("utf-32-le"), np.uint32)]
         ranks, made = self.candidates(pieces[:-1], pieces[1:])
         found = np.flatnonzero(ranks < NO_MERGE)
-        skip = self.skipped(np.full(len(found), variant), found, made[found])
-        agenda = [(float(ranks[k]), int(k), int(pieces[k]), int(pieces[k + 1]), int(made[k])) for k in found[~skip]]
+        agenda = [(float(ranks[k]), int(k), int(pieces[k]), int(pieces[k + 1]), int(made[k])) for k in found]
         heapify(agenda)
+        # Each merge brings at most two new candidates.
+        skips = iter(self.skipped(key, np.arange(3 * len(pieces), dtype=np.uint64)).tolist())
         pieces, size = pieces.tolist(), len(pieces)
         after, before, gone = list(range(1, size + 1)), list(range(-1, size - 1)), [False] * size
         while agenda:
             _, left, one, other, piece = heappop(agenda)
             right = after[left]
-            if gone[left] or right == size or pieces[left] != one or pieces[right] != other:
+            if gone[left] or right == size or pieces[left] != one or pieces[right] != other or next(skips):
                 continue
             pieces[left], gone[right] = piece, True
             after[left] = following = after[right]
@@ -199,14 +218,21 @@ class Encoder:
             for a, b in ((before[left], left), (left, following)):
                 if a >= 0 and b < size:
                     rank, made_piece = self.candidates(np.array([pieces[a]]), np.array([pieces[b]]))
-                    if rank[0] < NO_MERGE and not self.skipped(np.array([variant]), np.array([a]), made_piece)[0]:
+                    if rank[0] < NO_MERGE:
                         heappush(agenda, (float(rank[0]), a, pieces[a], pieces[b], int(made_piece[0])))
-        return np.array([p for p, g in zip(pieces, gone) if not g], np.int64)
+        return np.array([p for p, g in zip(pieces, gone) if not g], np.int32)
 
-    def with_bytes(self, ids: np.ndarray) -> np.ndarray:
+    def with_bytes(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Spell characters that are in no piece as UTF-8 bytes."""
-        return np.array([number for i in ids.tolist() for number in
-                         ([i] if i >= 0 else [self.vocabulary.byte_ids[b] for b in chr(-1 - i).encode()])], np.int64)
+        foreign = ids < 0
+        if not foreign.any():
+            return ids, sizes
+        spelled = [[self.vocabulary.byte_ids[b] for b in chr(-1 - i).encode()] for i in ids[foreign].tolist()]
+        lengths = np.ones(len(ids), np.int64)
+        lengths[foreign] = [len(s) for s in spelled]
+        ids = np.repeat(ids, lengths)
+        ids[np.repeat(foreign, lengths)] = list(chain.from_iterable(spelled))
+        return ids, np.add.reduceat(lengths, np.cumsum(sizes) - sizes)
 
 
 def decode(pieces: list[bytes], tokens: np.ndarray | list[int] | None) -> str:

@@ -10,11 +10,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from lakeward.llm import piece_tokens
 from lakeward.llm.fingerprints import compare_fingerprints, fingerprint_texts, likeness, update_fingerprint
 from lakeward.llm.html_text import extract_text, visible_text
 from lakeward.llm.language_model import score_texts
 from lakeward.llm.packing import least_padding_boundaries, pack_batches, word_count
-from lakeward.llm.piece_tokens import decode_tokens, encode_texts
+from lakeward.llm.piece_tokens import Encoder, PieceVocabulary, decode_tokens, encode_texts
 from lakeward.llm.quality import document_quality
 from lakeward.llm.sharding import assign_shards
 
@@ -90,6 +91,16 @@ def test_tokens_decode_to_the_text(spark, docs):
     assert tokens[0] != tokens[1] != tokens[2] and len(tokens[0]) < len(tokens[1])
 
 
+def test_every_occurrence_decides_its_merges(monkeypatch):
+    encoder = Encoder(PieceVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), 0.1, 1)
+    # Each " a" is one merge, so a tenth of them stay two pieces.
+    assert 0.08 < len(encoder.encode(["a" + " a" * 9_999])[0]) / 10_000 - 1 < 0.12
+    texts = [f"{k} international understanding 日本 x{'ab' * k}" for k in range(60)]
+    together = [tokens.tolist() for tokens in encoder.encode(texts)]
+    monkeypatch.setattr(piece_tokens, "SHORT_WORD", 0)
+    assert [tokens.tolist() for tokens in encoder.encode(texts)] == together
+
+
 def test_quality_tells_flawed_texts_and_shrinks_sites(spark):
     rows = [(k, f"good words number {k % 7}" + (" awful" if k % 4 == 0 else ""), f"s{k % 3}", None) for k in range(400)] + [(900, None, None, None), (901, "", "s0", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, site string, section string")
