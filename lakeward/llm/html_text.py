@@ -19,6 +19,8 @@ from lakeward.llm.storage import read_corpus
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style template noscript title datalist iframe object audio video canvas".split())
+# Any other start tag, and any text, ends an open head.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset".split())
 BLOCKS = APART | set("address article aside body center dd details dialog div dt figcaption footer form header hgroup html "
                      "legend li main menu nav option search section summary tr td th caption thead tbody tfoot".split())
@@ -87,6 +89,8 @@ class Page(HTMLParser):
         self.lists: list[tuple[int | None, str]] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS and tag not in ("html", "body"):
             self.end_open({"p"}, {"button", "td", "th", "li", "div", "table", "object"})
         if tag in ENDS:
@@ -169,7 +173,14 @@ class Page(HTMLParser):
         elif tag == "pre":
             self.exact -= 1
 
+    def end_head(self) -> None:
+        """Close the head if nothing inside it is open."""
+        if self.open and self.open[-1][0] == "head":
+            self.close_last()
+
     def handle_data(self, data: str) -> None:
+        if self.hidden and SPACES.sub("", data):
+            self.end_head()
         if not self.hidden:
             self.flows[-1].write(data, self.exact > 0)
 

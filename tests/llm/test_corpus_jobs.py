@@ -127,3 +127,11 @@ def test_page_text_is_laid_out(spark):
     assert visible_text(page) == "Head\n\none two\n\nthree\nfour\n\n- a\n- b\n  3. x\n\nName     Sum\nAl & Bo  1\n\nk\n  l"
     rows = spark.createDataFrame([(None, "old"), ("", "old"), ("<p>" * 5_000 + "deep", "old"), ("</td><li>x", "old")], "html string, text string")
     assert [r["text"] for r in extract_text(rows).collect()] == ["", "", "deep", "- x"]
+
+
+def test_head_ends_where_the_content_starts():
+    head = "<html><head>\n<meta charset=utf-8><title>T</title><style>p {}</style>\n"
+    assert visible_text(head + "<h1>Hello</h1><p>text") == "Hello\n\ntext"
+    assert visible_text(head + "plain <b>text</b>") == "plain text"
+    assert visible_text(head + "<img src=x>text</head> more") == "text more"
+    assert visible_text(head + "</head><body>text") == visible_text(head + "<body>text") == "text"
