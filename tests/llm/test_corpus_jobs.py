@@ -121,6 +121,16 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     assert [r["near_other"] for r in compare_fingerprints(rows, "text", ["other"]).collect()] == [1.0, 1.0, 0.0]
 
 
+def test_likeness_sees_edits_inside_paragraphs():
+    text = " ".join(f"word{k * k}" for k in range(400))
+    other = " ".join(f"term{k * 7}" for k in range(400))
+    repeated = "one two " * 300
+    edited = [t[:len(t) * 3 // 4] + other[:len(t) // 4] for t in (text, repeated)]
+    near = likeness(fingerprint_texts([text, repeated, text]), fingerprint_texts([*edited, other]))
+    assert 0.6 < near[0] < 0.9 and 0.6 < near[1] < 0.9 and near[2] < 0.2
+    assert fingerprint_texts(["a b\nc d"]) != fingerprint_texts(["a b c d"])
+
+
 def test_page_text_is_laid_out(spark):
     page = ("<title>no</title><h1>Head</h1><p>one <b>two</b><p>three<br>four<ul><li>a<li>b<ol start=3><li>x</ol></ul>"
             "<table><tr><th>Name<th>Sum<tr><td>Al &amp; Bo<td>1</table><div style='display:none'>no</div><script>x<y</script><pre>k\n  l</pre>")
