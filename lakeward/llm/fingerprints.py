@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from lakeward.llm.words import BYTE_POWERS, BYTE_VALUE, mixed, sliding_minimum
 
-LEVELS, LANES = 12, 16
+# With so many levels, the last one tells apart texts of more than 2^31 bytes, the most that a row can hold.
+LEVELS, LANES = 24, 16
 WIDTH = LEVELS * LANES
 # The chance that a piece goes to a given lane of each level.
 SHARES = 0.5 ** np.minimum(np.arange(1, LEVELS + 1), LEVELS - 1) / LANES

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -131,6 +132,12 @@ def test_likeness_sees_edits_inside_paragraphs():
     assert fingerprint_texts(["a b\nc d"]) != fingerprint_texts(["a b c d"])
 
 
+def test_likeness_of_very_long_texts():
+    draw = random.Random(1)
+    one, other = ("\n".join(draw.randbytes(12).hex() for _ in range(100_000)) for _ in range(2))
+    assert likeness(fingerprint_texts([one]), fingerprint_texts([other]))[0] < 0.5
+
+
 def test_page_text_is_laid_out(spark):
     page = ("<title>no</title><h1>Head</h1><p>one <b>two</b><p>three<br>four<ul><li>a<li>b<ol start=3><li>x</ol></ul>"
             "<table><tr><th>Name<th>Sum<tr><td>Al &amp; Bo<td>1</table><div style='display:none'>no</div><script>x<y</script><pre>k\n  l</pre>")
