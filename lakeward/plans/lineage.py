@@ -160,6 +160,48 @@ SELECT node AS full_name, min(other) AS component, count(*) AS size FROM m GROUP
 """
 
 
+def refresh_levels(lineage: DataFrame) -> DataFrame:
+    """(full_name, level, cycle): the order in which tables can be rebuilt after their inputs.
+
+    Tables of a cycle count as one. Those that nothing left leads to form the next level and are
+    taken away with their edges, so the number of rounds is that of levels.
+    """
+    edges = table_edges(lineage)
+    cyclic = cycles(lineage.where("source_table_full_name <> target_table_full_name")).select("full_name", F.col("component").alias("cycle")).checkpoint()
+    tables = edges.select(F.explode(F.array("source", "target")).alias("full_name")).unionByName(
+        lineage.select(F.col("target_table_full_name").alias("full_name"))).where("full_name IS NOT NULL").distinct()
+    tables = tables.join(cyclic, "full_name", "left").withColumn("unit", F.coalesce("cycle", "full_name")).checkpoint()
+    unit = lambda end: tables.select(F.col("full_name").alias(end), F.col("unit").alias(end[0]))
+    left = edges.join(unit("source"), "source").join(unit("target"), "target").where("s <> t").select("s", "t").distinct().checkpoint()
+    waiting, levels, level = tables.select("unit").distinct().checkpoint(), None, 0
+    while not waiting.isEmpty():
+        blocked = left.select(F.col("t").alias("unit")).distinct().checkpoint()
+        ready = waiting.join(blocked, "unit", "left_anti").withColumn("level", F.lit(level))
+        levels = ready if levels is None else levels.unionByName(ready)
+        left = left.join(blocked.select(F.col("unit").alias("s")), "s", "left_semi").select("s", "t").checkpoint()
+        waiting, level = blocked, level + 1
+    if levels is None:
+        levels = waiting.withColumn("level", F.lit(0))
+    return tables.join(levels, "unit").select("full_name", "level", "cycle")
+
+
+def refresh_order(spark: SparkSession, base: str) -> DataFrame:
+    """Every table of the lineage graph with the step at which to refresh it."""
+    return refresh_levels(_edges(spark, base))
+
+
+REFRESH_ORDER_SQL = f"""
+WITH RECURSIVE n AS (SELECT s AS full_name FROM ({_EDGES_SQL}) UNION SELECT target_table_full_name FROM lineage_edges),
+c AS ({LINEAGE_CYCLES_SQL.replace('count(*) AS size', 'count(*) AS members')}),
+u AS (SELECT n.full_name, CASE WHEN members > 1 THEN component END AS cycle,
+             CASE WHEN members > 1 THEN component ELSE n.full_name END AS unit FROM n LEFT JOIN c USING (full_name)),
+e AS (SELECT DISTINCT a.unit AS s, b.unit AS t FROM ({_EDGES_SQL}) x JOIN u a ON a.full_name = x.s JOIN u b ON b.full_name = x.t
+      WHERE a.unit <> b.unit),
+r(unit, level) AS (SELECT unit, 0 FROM u UNION SELECT e.t, r.level + 1 FROM r JOIN e ON e.s = r.unit)
+SELECT u.full_name, CAST(max(r.level) AS INTEGER) AS level, u.cycle FROM u JOIN r USING (unit) GROUP BY u.full_name, u.cycle
+"""
+
+
 def unmasked_copies(lineage: DataFrame, tags: DataFrame) -> DataFrame:
     """Columns that derive from a confidential column but aren't tagged confidential.
 
