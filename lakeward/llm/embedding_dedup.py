@@ -153,20 +153,22 @@ def embedding_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "emb
     key reachable through links, and kept marks the row that stands for its component.
     Vectors that are null, empty, zero or not finite, and rows without a key, link with
     nothing and stand for themselves. Vectors of different lengths are never linked.
+    Rows that share a key are judged one by one, each by its own vector.
     Equal vectors are searched once for all of them, so many copies cost no more than one.
     """
-    rows = vectors.select(F.col(key).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
-    valid = rows.where("vec_id IS NOT NULL").where(usable("vector")).withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0)))
-    classes = stored(valid.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    links = stored(range_links(classes, cosine))
+    given = vectors.select(F.col(key).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = given.withColumn("vector", F.when(F.col("vec_id").isNotNull() & F.expr(usable("vector")), F.transform("vector", lambda x: x + F.lit(0.0))))
+    # Every distinct vector has a number of its own, which is written down with it, as keys may repeat.
+    classes = stored(rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies"))
+                         .withColumn("id", F.monotonically_increasing_id()))
+    links = stored(range_links(classes.select("id", "copies", "vector"), cosine))
     counts = links.where("b IS NULL").groupBy("id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links.where("b IS NOT NULL").select(F.col("id").alias("a"), "b"))
-    named = (classes.select("id", "copies").join(counts, "id", "left").join(components, F.col("id") == F.col("node"), "left")
-                    .select("id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                            F.coalesce("component", "id").alias("component_id")))
-    members = valid.join(classes, "vector").select("vec_id", "id").join(named, "id").select(
-        F.col("vec_id").alias("member"), "n_links", "component_id").distinct()
-    return (rows.join(members, rows["vec_id"] == members["member"], "left")
+    named = (classes.join(counts, "id", "left").join(components, F.col("id") == F.col("node"), "left")
+                    .select("vector", "lowest", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")))
+    lowest = named.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    found = stored(named.join(lowest, "component").select("vector", "n_links", "component_id"))
+    return (rows.join(found, "vector", "left")
                 .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                         F.coalesce("component_id", "vec_id").alias("component_id"))
                 .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -8,6 +8,7 @@ headings stand apart, list items are marked and indented, and table cells are al
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -29,10 +30,12 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "tr": ({"tr", "caption"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
         **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption"}, {"table"})), "body": ({"head"}, set())}
 HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+UNFINISHED = re.compile(r"<[a-z/!?]", re.I)
 SPACES = re.compile(r"[ \t\n\f\r]+")
 # Columns are padded up to this width; wider cells push the rest of their row aside.
 WIDEST_COLUMN = 40
 MOST_SPANNED = 1_000
+MOST_ROWS_SPANNED = 65_534
 
 
 @dataclass
@@ -82,10 +85,11 @@ class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # element and whether it is hidden
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)  # where elements of each name stand among the open ones
         self.hidden = self.exact = 0
         self.flows = [Flow()]
-        self.tables: list[list[list[tuple[str, int]]]] = []
-        self.spans: list[int] = []
+        self.tables: list[list[list[tuple[str, int, int]]]] = []
+        self.spans: list[tuple[int, int]] = []
         self.lists: list[tuple[int | None, str]] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -102,6 +106,7 @@ class Page(HTMLParser):
             return
         given = dict(attrs)
         hides = (tag in UNSEEN or "hidden" in given or bool(HIDING.search(given.get("style") or "")) or tag == "dialog" and "open" not in given)
+        self.depths[tag].append(len(self.open))
         self.open.append((tag, hides))
         self.hidden += hides
         if self.hidden:
@@ -127,35 +132,43 @@ class Page(HTMLParser):
         elif tag in ("td", "th") and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.spans.append(min(MOST_SPANNED, max(1, number(given.get("colspan"), 1))))
+            down = number(given.get("rowspan"), 1)  # 0: to the end of the table
+            self.spans.append((min(MOST_SPANNED, max(1, number(given.get("colspan"), 1))), min(MOST_ROWS_SPANNED, max(1, down if down else MOST_ROWS_SPANNED))))
             self.flows.append(Flow())
 
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        """A slash at the end of a start tag closes it only inside drawings and formulas."""
+        self.handle_starttag(tag, attrs)
+        if self.depths["svg"] or self.depths["math"]:
+            self.handle_endtag(tag)
+        elif tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
+
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.handle_starttag(tag, [])
-        elif tag == "p" and not any(name == "p" for name, _ in self.open[-64:]):
+        elif tag == "p" and not self.depths["p"]:
             self.flows[-1].end_line(apart=not self.hidden)
         else:
             self.end_open({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "thead", "tbody", "tfoot", "body", "html") else {"table"} - {tag})
 
     def end_open(self, tags: set[str], limits: set[str]) -> None:
         """Close the innermost open element of ``tags`` and all inside it, if no element of ``limits`` is in between."""
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] in tags:
-                while len(self.open) > depth:
-                    self.close_last()
-                return
-            if self.open[depth][0] in limits:
-                return
+        innermost = lambda names: max((self.depths[name][-1] for name in names if self.depths[name]), default=-1)
+        depth = innermost(tags)
+        if depth > innermost(limits):
+            while len(self.open) > depth:
+                self.close_last()
 
     def close_last(self) -> None:
         tag, hides = self.open.pop()
+        self.depths[tag].pop()
         if self.hidden:
             self.hidden -= hides
             return
         flow = self.flows[-1]
         if tag in ("td", "th") and self.tables and len(self.flows) > 1:
-            self.tables[-1][-1].append((self.flows.pop().text(), self.spans.pop()))
+            self.tables[-1][-1].append((self.flows.pop().text(), *self.spans.pop()))
             return
         if tag == "table" and self.tables:
             flow.end_line(apart=True)
@@ -184,6 +197,12 @@ class Page(HTMLParser):
         if not self.hidden:
             self.flows[-1].write(data, self.exact > 0)
 
+    def close(self) -> None:
+        """End the page. A tag or comment that was never finished is no text."""
+        if UNFINISHED.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+
     def text(self) -> str:
         while self.open:
             self.close_last()
@@ -194,12 +213,21 @@ def number(value: str | None, otherwise: int) -> int:
     return int(value) if re.fullmatch(r"\s*[+-]?[0-9]{1,9}\s*", value or "") else otherwise
 
 
-def aligned(rows: list[list[tuple[str, int]]]) -> list[str]:
-    """The lines of a table with every column as wide as its widest cell, up to a limit."""
-    placed, widths = [], {}
+def aligned(rows: list[list[tuple[str, int, int]]]) -> list[str]:
+    """The lines of a table with every column as wide as its widest cell, up to a limit.
+
+    Cells skip the columns into which a cell of an earlier row still reaches down.
+    """
+    placed, widths, taken = [], {}, {}
     for row in rows:
         column, cells = 0, []
-        for text, span in row:
+        taken = {c: n - 1 for c, n in taken.items() if n > 1}
+        above = set(taken)
+        for text, span, down in row:
+            while column in above:
+                column += 1
+            if down > 1:
+                taken.update(dict.fromkeys(range(column, column + span), down))
             lines = text.split("\n")
             cells.append((column, lines))
             if span == 1:

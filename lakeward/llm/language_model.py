@@ -69,6 +69,11 @@ def asked(frame: pd.DataFrame, order: int, buckets: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["block", "bucket", "keys", "counts"])
 
 
+def count_width(counts: np.ndarray) -> int:
+    """Bytes that the largest of the counts needs: 1, 2, 4 or 8."""
+    return np.min_scalar_type(int(counts.max())).itemsize
+
+
 def answered(frame: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """The corpus-wide counts for every block's request to a bucket, and the bucket's totals.
 
@@ -80,12 +85,14 @@ def answered(frame: pd.DataFrame, buckets: int) -> pd.DataFrame:
     new = np.flatnonzero(np.diff(keys[sorting].view(np.int64), prepend=~keys[sorting[:1]].view(np.int64)))
     counts = np.concatenate([np.frombuffer(c, np.uint32) for c in frame["counts"]])
     totals = np.add.reduceat(counts[sorting], new, dtype=np.int64)
-    whole = np.empty(len(keys), np.uint32)
-    whole[sorting] = np.repeat(np.minimum(totals, 2 ** 32 - 1), np.diff(np.append(new, len(keys))))
+    whole = np.empty(len(keys), np.int64)
+    whole[sorting] = np.repeat(totals, np.diff(np.append(new, len(keys))))
     bucket = int(frame["bucket"].iloc[0])
     split = np.split(whole, np.cumsum([len(p) for p in parts])[:-1])
-    own = {"block": -1, "length": bucket // buckets, "total": totals.sum(), "distinct": (totals > 0).sum(), "once": (totals == 1).sum(), "counts": b""}
-    result = pd.DataFrame({"block": frame["block"], "length": 0, "total": 0, "distinct": 0, "once": 0, "counts": [c.tobytes() for c in split]})
+    own = {"block": -1, "length": bucket // buckets, "total": totals.sum(), "distinct": (totals > 0).sum(), "once": (totals == 1).sum(), "counts": b"", "width": 0}
+    widths = [count_width(c) for c in split]
+    result = pd.DataFrame({"block": frame["block"], "length": 0, "total": 0, "distinct": 0, "once": 0, "width": widths,
+                           "counts": [c.astype(f"u{w}").tobytes() for c, w in zip(split, widths)]})
     return pd.concat([result, pd.DataFrame([own])]).assign(bucket=bucket)
 
 
@@ -144,13 +151,13 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)))
     requests = dealt.groupBy("block").applyInPandas(lambda frame: asked(frame, order, buckets), "block long, bucket long, keys binary, counts binary")
     answers = stored(requests.groupBy("bucket").applyInPandas(
-        lambda frame: answered(frame, buckets), "block long, length long, total long, distinct long, once long, counts binary, bucket long"))
+        lambda frame: answered(frame, buckets), "block long, length long, total long, distinct long, once long, counts binary, width int, bucket long"))
     sums = {row["length"]: row for row in answers.where("block = -1").groupBy("length").agg(
         *[F.sum(c).alias(c) for c in ("total", "distinct", "once")]).collect()}
     new = [(sums[k]["once"] + 0.5) / (sums[k]["total"] + 1) if k in sums else 0.5 for k in range(order)]
     tokens, words = (sums[0]["total"], sums[0]["distinct"]) if sums else (0, 0)
     score = scorer(order, buckets, tokens, words, new)
-    return (dealt.groupBy("block").cogroup(answers.where("block >= 0").select("block", "bucket", "counts").groupBy("block"))
+    return (dealt.groupBy("block").cogroup(answers.where("block >= 0").select("block", "bucket", "counts", "width").groupBy("block"))
                  .applyInPandas(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
@@ -158,7 +165,8 @@ def scorer(order: int, buckets: int, tokens: int, words: int, new: list[float])
     def score(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = Block(list(frame["text"]), order)
         answers = answers.sort_values("bucket")
-        counts = [np.frombuffer(b"".join(answers["counts"][answers["bucket"] // buckets == k]), np.uint32) for k in range(order)]
+        parts = [(b // buckets, np.frombuffer(c, f"u{w}")) for b, c, w in zip(answers["bucket"], answers["counts"], answers["width"])]
+        counts = [np.concatenate([np.zeros(0, np.int64), *[c.astype(np.int64) for length, c in parts if length == k]]) for k in range(order)]
         seen = counts[0][block.grams[0][2]]
         ends = np.cumsum(block.sizes)
         starts = ends - block.sizes

@@ -5,16 +5,19 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lakeward.llm import piece_tokens
 from lakeward.llm.fingerprints import compare_fingerprints, fingerprint_texts, likeness, update_fingerprint
 from lakeward.llm.html_text import extract_text, visible_text
-from lakeward.llm.language_model import score_texts
+from lakeward.llm.language_model import answered, score_texts
 from lakeward.llm.packing import least_padding_boundaries, pack_batches, word_count
 from lakeward.llm.piece_tokens import Encoder, PieceVocabulary, decode_tokens, encode_texts
 from lakeward.llm.quality import document_quality
@@ -60,25 +63,37 @@ def test_batches_keep_the_budget(spark, docs):
     assert odd.count() == len(TEXTS) and pack_batches(docs.limit(0), word_count(F.col("text")), ["doc_id"]).count() == 0
 
 
-def test_scores_equal_direct_computation(spark, docs):
-    found = score_texts(docs, F.col("doc_id") == 1).collect()
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_equal_direct_computation(spark, docs, order):
+    found = score_texts(docs, F.col("doc_id") == 1, order=order).collect()
     words = lambda t: [*(t or "").encode().lower().split(), None]
     trained = [words(t) for k, t in TEXTS if k != 1]
-    single = Counter(w for t in trained for w in t)
-    pairs = Counter(p for t in trained for p in zip(t, t[1:]))
-    total = sum(single.values())
-    new = [(sum(n == 1 for n in c.values()) + 0.5) / (sum(c.values()) + 1) for c in (single, pairs)]
+    grams = [Counter(tuple(t[at:at + n]) for t in trained for at in range(len(t) - n + 1)) for n in range(1, order + 1)]
+    total = sum(grams[0].values())
+    new = [(sum(n == 1 for n in c.values()) + 0.5) / (sum(c.values()) + 1) for c in grams]
     expected = []
     for k, text in TEXTS:
-        score, tokens = 0.0, words(text)
+        score, base, tokens = 0.0, 0.0, words(text)
         for at, word in enumerate(tokens):
-            chance = (1 - new[0]) * single[word] / total if single[word] else new[0]
-            if at and single[tokens[at - 1]]:
-                chance = (1 - new[1]) * pairs[tokens[at - 1], word] / single[tokens[at - 1]] + new[1] * chance
+            seen = grams[0][word,]
+            chance = (1 - new[0]) * seen / total if seen else new[0]
+            for n in range(1, min(at, order - 1) + 1):
+                if context := grams[n - 1][tuple(tokens[at - n:at])]:
+                    chance = (1 - new[n]) * grams[n][tuple(tokens[at - n:at + 1])] / context + new[n] * chance
             score += math.log10(chance)
-        expected.append((k or -1, len(tokens), round(score, 6)))
-    assert sorted((r["doc_id"] or -1, r["n_tokens"], round(r["score"], 6)) for r in found) == sorted(expected)
-    assert score_texts(docs.limit(0), F.lit(False)).count() == 0
+            base += math.log10((seen + 0.1) / (total + 0.1 * (len(grams[0]) + 1)))
+        expected.append((k or -1, k == 1, len(tokens), sum(grams[0][w,] > 0 for w in tokens), total, round(base, 6), round(score, 6)))
+    assert sorted((r["doc_id"] or -1, r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 6), round(r["score"], 6)) for r in found) == sorted(expected)
+    assert score_texts(docs.limit(0), F.lit(False), order=order).count() == 0
+
+
+def test_counts_beyond_32_bits_stay_exact():
+    keys, most = np.array([5, 9], np.uint64), 2 ** 32 - 1
+    requests = pd.DataFrame({"block": [0, 1, 2], "bucket": 0, "keys": [keys.tobytes(), keys[:1].tobytes(), keys[1:].tobytes()],
+                             "counts": [np.array(c, np.uint32).tobytes() for c in ([most, 1], [most], [2])]})
+    answers = answered(requests, 1)
+    counts = [np.frombuffer(c, f"u{w}").tolist() for c, w in zip(answers["counts"], answers["width"]) if w]
+    assert counts == [[2 * most, 3], [2 * most], [3]] and answers["total"].max() == 2 * most + 3
 
 
 def test_tokens_decode_to_the_text(spark, docs):
@@ -152,3 +167,22 @@ def test_head_ends_where_the_content_starts():
     assert visible_text(head + "plain <b>text</b>") == "plain text"
     assert visible_text(head + "<img src=x>text</head> more") == "text more"
     assert visible_text(head + "</head><body>text") == visible_text(head + "<body>text") == "text"
+
+
+def test_cells_skip_columns_that_are_taken_from_above():
+    page = "<table><tr><th rowspan=2>A<th colspan=2>B<tr><td>b1<td>b2<tr><td>a<td>b3<td>b4</table>"
+    assert visible_text(page) == "A  B\n   b1  b2\na  b3  b4"
+    assert visible_text("<table><tr><td rowspan=0>x<td>1<tr><td>2<tr><td>3</table>") == "x  1\n   2\n   3"
+
+
+def test_broken_markup_hides_no_text_and_shows_no_code():
+    assert visible_text("<p hidden>" + "<i>" * 70 + "no</p>seen") == "seen"
+    assert visible_text("a<script/>alert(1)</script>b<svg><path/><title/></svg>c") == "abc"
+    assert visible_text("a<!-- never <p>closed") == "a" and visible_text("5 < 6 & 7 <a href='x") == "5 < 6 & 7"
+
+
+@pytest.mark.parametrize("part", ["<b></i>", "<div hidden></b>", "<li>", "x <a ", "<!--", "</", "<script>"])
+def test_time_grows_with_the_page(part):
+    begin = time.process_time()
+    visible_text("<i><table><tr><td>" + part * 200_000)
+    assert time.process_time() - begin < 40

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from lakeward.llm import embedding_dedup, simhash as simhash_module
 from lakeward.llm.components import connected_components
 from lakeward.llm.embedding_dedup import embedding_groups
 from lakeward.llm.simhash import simhash, simhash_groups
@@ -88,3 +89,39 @@ def test_embedding_groups_equal_brute_force(spark):
     assert {k: found[k]["component_id"] for k in expected} == expected
     assert [found[k]["n_links"] for k, _ in valid] == (linked.sum(axis=1) - 1).tolist()
     assert all((found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (0, k, True) for k in range(202, 209))
+
+
+def test_vectors_under_one_key_stay_apart(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.001]), (3, None), (3, [0.0, 2.0]), (None, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    found = sorted((r["vec_id"] or -1, r["n_links"], r["component_id"] or -1) for r in embedding_groups(rows).collect())
+    assert found == [(-1, 0, -1), (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3), (3, 1, 1)]
+
+
+def test_many_cells_find_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_VALUES", 1)
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(300, 6))
+    vectors = centres[draw.integers(0, 300, 3_000)] + draw.normal(size=(3_000, 6)) * 0.15
+    found = {r["vec_id"]: r for r in embedding_groups(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    assert [found[k]["n_links"] for k in range(3_000)] == (linked.sum(axis=1) - 1).tolist()
+    labels, before = np.arange(3_000), None
+    while before is None or (labels != before).any():
+        before, labels = labels, np.where(linked, labels, 3_000).min(axis=1)
+    assert [found[k]["component_id"] for k in range(3_000)] == labels.tolist()
+
+
+def test_many_leaves_find_the_same_fingerprints(spark, monkeypatch):
+    monkeypatch.setattr(simhash_module, "LEAF_SIZE", 16)
+    draw = random.Random(2)
+    words = [f"w{k}" for k in range(500)]
+    texts = [" ".join(draw.choices(words, k=draw.randint(3, 40))) for _ in range(900)]
+    texts += [f"{draw.choice(texts)} {draw.choice(words)}" for _ in range(900)]
+    found = {r["doc_id"]: r for r in simhash_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle=3, bits=6).collect()}
+    values = np.array([np.int64(found[k]["fingerprint"]).astype(np.uint64) for k in range(len(texts))])
+    linked = np.bitwise_count(values[:, None] ^ values) <= 6
+    labels, before = np.arange(len(texts)), None
+    while before is None or (labels != before).any():
+        before, labels = labels, np.where(linked, labels, len(texts)).min(axis=1)
+    assert [found[k]["component_id"] for k in range(len(texts))] == labels.tolist() and len(set(labels.tolist())) < len(texts) - 100
