@@ -34,6 +34,19 @@ def build_session(master: str = "local[8]", app_name: str = "lakeward",
     return spark
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, so that local folders serve them all."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def warehouse_dir(spark: SparkSession) -> str:
+    """The folder of tables. On a cluster it must be chosen: the default is a local folder, where every executor would leave its own part."""
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not on_one_machine(spark) and folder.startswith(("file:", "/")) and folder.endswith("/spark-warehouse"):
+        raise ValueError("set spark.sql.warehouse.dir to a folder that all executors share")
+    return folder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage of iterative jobs.
 
@@ -48,7 +61,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        if not spark.sparkContext.master.startswith("local[") and warehouse.startswith(("file:", "/")):
+        if not on_one_machine(spark) and warehouse.startswith(("file:", "/")):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
@@ -61,3 +74,23 @@ def new_state_dir(spark: SparkSession, name: str) -> str:
     Placed in the checkpoint folder so that it is on shared storage.
     """
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+class OwnFolders:
+    """Folders that this process has made, which are the only ones that it may delete."""
+
+    def __init__(self):
+        self.paths: set[str] = set()
+
+    def new(self, parent: str, name: str) -> str:
+        """The path of a folder that is still to be written."""
+        path = f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        self.paths.add(path)
+        return path
+
+    def delete(self, spark: SparkSession, path: str) -> None:
+        if path not in self.paths:
+            raise ValueError(f"{path} was not made by this process")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.paths.remove(path)

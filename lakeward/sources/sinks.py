@@ -4,22 +4,28 @@ Every write of a table goes to a new folder under the session's warehouse
 location (shared storage on a cluster), which the session catalog then points
 to. So a table can be replaced from any session, also one whose catalog does not
 know it yet, and readers of the old version are not disturbed. Old versions stay
-until they are cleaned up. Logs are appended to one folder for all sessions.
+until ``delete_replaced_versions`` is called by the process that wrote them. Logs are appended
+to one folder for all sessions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeward.session import OwnFolders, warehouse_dir
+
 LINEAGE_TABLE = "lineage_log"
 AUDIT_TRAIL_TABLE = "read_audit_log"
 
+# Versions of each table that this process has written, the current one last.
+_folders = OwnFolders()
+_versions: dict[str, list[str]] = {}
+
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -42,13 +48,29 @@ def write_table(df: DataFrame, name: str, comment: str | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     _refuse_managed(spark, name)
-    writer.option("path", path or f"{_table_folder(spark, name)}-{uuid.uuid4().hex}").saveAsTable(name)
+    if path is None:
+        path = _folders.new(warehouse_dir(spark), name.replace("`", ""))
+        _versions.setdefault(name, []).append(path)
+    writer.option("path", path).saveAsTable(name)
     document(spark, name, comment, column_comments)
     return spark.table(name)
 
 
+def delete_replaced_versions(spark: SparkSession, name: str) -> int:
+    """Delete the versions of a table that this process wrote and has replaced since; returns how many.
+
+    Call it once nothing reads them any more. The newest version, those of other processes and all
+    logs stay.
+    """
+    replaced = _versions.get(name, [])[:-1]
+    for path in replaced:
+        _folders.delete(spark, path)
+        _versions[name].remove(path)
+    return len(replaced)
+
+
 def _table_folder(spark: SparkSession, name: str) -> str:
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.replace('`', '')}"
+    return f"{warehouse_dir(spark)}/{name.replace('`', '')}"
 
 
 def _refuse_managed(spark: SparkSession, name: str) -> None:

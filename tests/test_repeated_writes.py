@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lakeward.operators.ordered import global_rank
 from lakeward.plans.review import dangling
 from lakeward.plans.sharing import ShareRefused, shared_read
+from lakeward.session import OwnFolders
+from lakeward.sources.sinks import delete_replaced_versions, record_lineage, write_table
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 WRITES = """
@@ -37,6 +39,19 @@ def test_second_process_replaces_tables_and_extends_logs(tmp_path):
     assert counts == [["5", "2", "2"], ["7", "4", "4"]]
 
 
+def test_replaced_versions_go_and_all_else_stays(spark):
+    folder = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    versions = lambda: [name for name in os.listdir(folder) if name.startswith("counted-")]
+    for rows in (3, 4, 5):
+        write_table(spark.range(rows), "counted")
+        record_lineage(spark, ["a"], "counted")
+    assert len(versions()) == 3 and delete_replaced_versions(spark, "counted") == 2 and len(versions()) == 1
+    assert spark.table("counted").count() == 5 and spark.table("lineage_log").where("target_table_full_name = 'counted'").count() == 3
+    assert delete_replaced_versions(spark, "counted") == delete_replaced_versions(spark, "never_written") == 0
+    with pytest.raises(ValueError):
+        OwnFolders().delete(spark, f"{folder}/{versions()[0]}")
+
+
 def test_global_rank_is_gapless_with_a_carried_column(spark):
     rows = spark.range(400_000).select(F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), F.pmod("id", F.lit(40)).cast("int")).alias("carried"))
     ranks = global_rank(rows, [F.col("key")]).agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
