@@ -6,17 +6,14 @@ the columns in which they came.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.packing import pack_batches, word_count
 from lakeward.llm.quality import LEAST_PROBABILITY, document_quality, flaw_labels
 from lakeward.llm.simhash import simhash_groups
-from lakeward.llm.storage import read_corpus
+from lakeward.llm.storage import discard, read_corpus, temporary_tables, written
 from lakeward.llm.substring_dedup import remove_repeated_passages
-from lakeward.session import checkpoint_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table, each written to the shared checkpoint folder and read again."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    """All stages over the documents table, each written to the shared checkpoint folder and read again.
+
+    A stage's own intermediate tables go once it is written, and its result once the next stage is; only the last one stays.
+    """
+    docs, before = read_corpus(spark, sf_dir, "documents"), None
+    for _, stage in STAGES:
+        with temporary_tables(spark) as kept:
+            result = written(stage(spark, docs, sf_dir), "corpus")
+            kept.add(result)
+        if before:
+            discard(spark, before)
+        docs, before = spark.read.parquet(result), result
     return docs

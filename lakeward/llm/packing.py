@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.numbering import number_in_groups
-from lakeward.llm.storage import read_corpus
+from lakeward.llm.storage import read_corpus, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Lengths keep 13 leading bits, so a histogram has at most 4,096 lengths for every doubling.
@@ -29,7 +29,10 @@ def word_count(text: Column) -> Column:
 
 
 def histogram_length(length: Column) -> Column:
-    """The length, rounded up to 13 leading bits: exact up to 8,192, within 1/4,096 above."""
+    """The length, rounded up to 13 leading bits: exact up to 8,192, within 1/4,096 above.
+
+    So the histogram stays small, and boundaries cost at most 1/4,096 more padded tokens than the best ones.
+    """
     extra = F.greatest(F.lit(0), F.length(F.bin(length)) - EXACT_BITS)
     step = F.pow(F.lit(2.0), extra)
     return (F.ceil(length / step) * step).cast("long")
@@ -114,5 +117,5 @@ def pack_batches(docs: DataFrame, length: Column, order: Sequence[str], buckets:
 
 def document_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Length bucket and training batch of every document, counted in words."""
-    docs = read_corpus(spark, folder, "documents").select("doc_id", word_count(F.col("text")).alias("words"))
+    docs = stored(read_corpus(spark, folder, "documents").select("doc_id", word_count(F.col("text")).alias("words")))
     return pack_batches(docs, F.col("words"), ["doc_id", "words"]).drop("words")
