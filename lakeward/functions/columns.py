@@ -21,32 +21,6 @@ def money(col: str | Column) -> Column:
     return c.cast(MONEY)
 
 
-def net_amount(price: str | Column, discount: str | Column) -> Column:
-    """``price * (1 - discount)`` computed exactly in decimal."""
-    return money(price) * (F.lit(1).cast(MONEY) - money(discount))
-
-
-def round_half_up(col: Column, scale: int) -> Column:
-    """Round half away from zero (SQL ROUND), not banker's rounding."""
-    return F.round(col, scale)
-
-
-def safe_percent(part: str | Column, total: str | Column, scale: int = 1) -> Column:
-    """``part * 100 / total`` rounded half-up; NULL when total is 0 or NULL.
-
-    The division runs on decimals so that the rounding is exact.
-    """
-    p = F.col(part) if isinstance(part, str) else part
-    t = F.col(total) if isinstance(total, str) else total
-    ratio = p.cast(T.DecimalType(20, 0)) * F.lit(100).cast(T.DecimalType(5, 0)) / F.nullif(t, F.lit(0)).cast(T.DecimalType(20, 0))
-    return F.round(ratio, scale).cast(T.DoubleType())
-
-
-def zero_fill(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c, F.lit(0))
-
-
 def count_if(cond: Column) -> Column:
     """``count(CASE WHEN cond THEN 1 END)``, as a LongType."""
     return F.count(F.when(cond, F.lit(1)))
@@ -98,11 +72,6 @@ def minutes_between(later: str | Column, earlier: str | Column) -> Column:
     return F.floor(micro_diff(later, earlier) / F.lit(60_000_000)).cast(T.LongType())
 
 
-def seconds_between(later: str | Column, earlier: str | Column) -> Column:
-    """Seconds (fractional) from ``earlier`` to ``later``."""
-    return micro_diff(later, earlier) / F.lit(1_000_000)
-
-
 EPOCH_LOCAL = "1970-01-01 00:00:00"
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.columns import last_part, name_part, parent_name, qualified_name
 from lakeward.operators.ordered import top_k_per_group
+from lakeward.sources.files import parameterized_scan, stored_format
 from lakeward.sources.tables import read_table
 
 
@@ -199,3 +200,9 @@ SELECT o.object_id, o.full_name, o.owner, o.missing AS comment_missing, coalesce
 FROM o LEFT JOIN c USING (full_name)
 WHERE o.securable_type IN ('TABLE', 'VIEW') AND (o.missing OR len(c.undocumented) > 0)
 """
+
+
+def table_preview(spark: SparkSession, base: str, table: str = "customer", n: int = 10) -> DataFrame:
+    """A few rows of the named table, in whatever file format it is stored. Only as many rows as asked for are read."""
+    path, fmt = stored_format(spark, base, table)
+    return parameterized_scan(spark, None, fmt, path).limit(n)

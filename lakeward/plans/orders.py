@@ -50,8 +50,8 @@ def order_summary(orders: DataFrame, customer: DataFrame, nation: DataFrame,
     customer. The distinct counts run as three plain aggregations instead of
     one four-way row expansion: orders are counted as per-order groups (an
     order belongs to one customer), suppliers and parts as distinct
-    (customer, key) pairs. The three branches share the scan and the join
-    input shuffles (Spark reuses identical exchanges). All joins are inner:
+    (customer, key) pairs. Each branch reads only the columns that it counts, which moves
+    fewer bytes than one joined copy of all of them. All joins are inner:
     customers without joined line items, and rows with unknown keys, drop out.
     """
     lines = lineitem.select("l_orderkey", "l_suppkey", "l_partkey", "l_quantity",
@@ -154,16 +154,6 @@ ORDER BY net_revenue DESC, c_custkey LIMIT 10
 """
 
 
-def segment_rollup(summary: DataFrame) -> DataFrame:
-    """Per segment: customers, orders, revenue (re-rounded after summing), quantity."""
-    return (summary.groupBy("c_mktsegment")
-                   .agg(F.count("*").alias("customers"),
-                        F.sum("order_count").alias("orders"),
-                        F.round(F.sum(F.col("net_revenue").cast(T.DecimalType(18, 2))), 2)
-                         .cast(T.DoubleType()).alias("net_revenue"),
-                        F.sum("total_quantity").alias("quantity")))
-
-
 SEGMENT_VIEW_QUERY = f"""
 SELECT c_mktsegment, count(*) AS customers, sum(order_count) AS orders,
        CAST(round(sum(CAST(net_revenue AS DECIMAL(18,2))), 2) AS DOUBLE) AS net_revenue,

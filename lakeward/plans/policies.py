@@ -116,12 +116,3 @@ class GovernedReader:
             out = out.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name in masked else F.col(f.name)
                                for f in out.schema.fields])
         return out
-
-
-def mask_columns(df: DataFrame, columns, groups) -> DataFrame:
-    """NULL the given columns (typed) unless the caller is an admin; rows are kept."""
-    if is_admin(set(groups)):
-        return df
-    cols = set(columns)
-    return df.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name in cols else F.col(f.name)
-                       for f in df.schema.fields])

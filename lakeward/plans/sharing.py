@@ -10,7 +10,7 @@ from lakeward.operators.tags import current_tags
 from lakeward.plans.orders import ORDER_SUMMARY_SQL, summary_from_tables
 from lakeward.plans.policies import DEFAULT_POLICIES
 from lakeward.plans.privileges import CURRENT_GRANTS_SQL
-from lakeward.sources.tables import read_table
+from lakeward.sources.tables import FACTORY_TABLES, ORDER_TABLES, read_table
 
 
 class ShareRefused(PermissionError):
@@ -78,21 +78,30 @@ def check_shared_read(spark: SparkSession, catalog_objects: DataFrame, grants: D
         raise ShareRefused(f"{table_full_name} carries a column mask or row filter and cannot be shared")
 
 
-SERVED_TABLE = "main.sales.order_analysis_summary"
+SUMMARY = "main.sales.order_analysis_summary"
+# Where the live rows of shared tables come from, by schema.
+SOURCES = {"main.sales": ORDER_TABLES, "main.factory": FACTORY_TABLES}
 
 
-def shared_read(spark: SparkSession, base: str, recipient: str = "recipient_partner_a",
-                table: str = SERVED_TABLE) -> DataFrame:
-    """Serve the shared order summary live (computed from its inputs, not copied).
+def live_table(spark: SparkSession, base: str, table_full_name: str) -> DataFrame:
+    """The present rows of a table: computed for the order summary, read for the master and fact tables."""
+    if table_full_name == SUMMARY:
+        return summary_from_tables(spark, base)
+    schema, _, name = table_full_name.rpartition(".")
+    if name not in SOURCES.get(schema, ()):
+        raise ShareRefused(f"{table_full_name} has no source to serve it from")
+    return read_table(spark, base, name)
 
-    It is the only table served this way; any other name is refused.
+
+def shared_read(spark: SparkSession, base: str, recipient: str = "recipient_partner_a", table: str = SUMMARY) -> DataFrame:
+    """Serve a shared table live to an entitled recipient; it is never copied.
+
+    Tables that the recipient isn't entitled to, that carry a mask or row filter, or that have no source are refused.
     """
-    if table != SERVED_TABLE:
-        raise ShareRefused(f"{table} is not served live")
     check_shared_read(spark, read_table(spark, base, "catalog_objects"),
                       grants_in_force(read_table(spark, base, "grant_log")),
                       current_tags(read_table(spark, base, "tag_log")), recipient, table)
-    return summary_from_tables(spark, base)
+    return live_table(spark, base, table)
 
 
 SHARED_READ_SQL = ORDER_SUMMARY_SQL

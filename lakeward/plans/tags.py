@@ -94,17 +94,20 @@ def user_groups(memberships: DataFrame, user: str) -> set[str]:
     return {r.group_name for r in rows} | {ALL_USERS}
 
 
-def governed_table_read(spark: SparkSession, table: DataFrame, table_full_name: str, user: str,
+def governed_table_read(spark: SparkSession, table: DataFrame, table_full_name: str, user: str | None,
                         grants: DataFrame, memberships: DataFrame, catalog_objects: DataFrame,
                         tags: DataFrame, on_denied: str = "raise") -> DataFrame:
     """Read ``table`` as ``user``: access check, row filters on raw values, then masks.
 
+    Without a ``user``, the one who runs the session reads.
+
     The access decision concerns one user and one table, so its single row
     is collected to decide; table rows never reach the Spark driver. Every read
     is recorded in the audit trail. When a privilege is missing the read is
     refused with ``AccessDenied`` (``on_denied="raise"``) or returns no rows
     (``on_denied="empty"``).
     """
+    user = user or spark.range(1).select(F.current_user()).first()[0]
     request = spark.createDataFrame([(user, table_full_name)], "user_email string, table_full_name string")
     decision = access_decisions(request, grants, memberships, catalog_objects).collect()
     allowed = bool(decision and decision[0].allowed)
@@ -270,10 +273,13 @@ SENSITIVE_WORDS = ("email", "phone", "address", "birth", "salary", "balance", "a
 
 
 def coverage(catalog_objects: DataFrame, tags: DataFrame, words=SENSITIVE_WORDS) -> DataFrame:
-    """Per schema, how many columns have a sensitivity tag, and the untagged ones with a name like ``words``."""
+    """Per schema, how many columns have a sensitivity tag, and the untagged ones with a name like ``words``.
+
+    Columns whose full name isn't of the form catalog.schema.table.column belong to no schema and don't count.
+    """
     parts = F.split("full_name", r"\.")
     place = ["catalog_name", "schema_name", "table_name", "column_name"]
-    columns = (catalog_objects.where(F.col("securable_type") == "COLUMN").select("full_name").distinct()
+    columns = (catalog_objects.where((F.col("securable_type") == "COLUMN") & (F.size(parts) == len(place))).select("full_name").distinct()
                               .select("full_name", *[parts[k].alias(name) for k, name in enumerate(place)]))
     tagged = (tags.where((F.col("tag_name") == "sensitivity") & F.col("column_name").isNotNull())
                   .select(*place, F.lit(True).alias("tagged")))
@@ -293,7 +299,8 @@ def tag_coverage(spark: SparkSession, base: str) -> DataFrame:
 TAG_COVERAGE_SQL = f"""
 WITH t AS (SELECT DISTINCT [catalog_name, schema_name, table_name, column_name] AS parts FROM ({CURRENT_TAGS_SQL})
            WHERE tag_name = 'sensitivity' AND column_name IS NOT NULL),
-c AS (SELECT full_name, string_split(full_name, '.') AS parts FROM catalog_objects WHERE securable_type = 'COLUMN' GROUP BY ALL),
+c AS (SELECT full_name, string_split(full_name, '.') AS parts FROM catalog_objects WHERE securable_type = 'COLUMN'
+      AND len(string_split(full_name, '.')) = 4 GROUP BY ALL),
 m AS (SELECT c.*, t.parts IS NOT NULL AS tagged FROM c LEFT JOIN t ON c.parts = t.parts)
 SELECT parts[1] || '.' || parts[2] AS schema_full_name, count(*) AS columns, count(*) FILTER (tagged) AS tagged_columns,
        (2000 * count(*) FILTER (tagged) + count(*)) // (2 * count(*)) / 10.0 AS tagged_pct,

@@ -8,14 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """External Parquet read with a declared schema (no inference)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def format_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None,
                 options: Mapping[str, str] | None = None) -> DataFrame:
     """One read call for Parquet, ORC, JSON, CSV, and table formats whose connector is installed."""
@@ -25,10 +17,6 @@ def format_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.
     return reader.load(path)
 
 
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def parameterized_scan(spark: SparkSession, catalog: str | None, schema: str | None, table: str,
                        where: str | None = None, args: Mapping[str, object] | None = None) -> DataFrame:
     """Resolve a table name from named parts with IDENTIFIER and bind filter values as parameters."""
@@ -40,3 +28,12 @@ def parameterized_scan(spark: SparkSession, catalog: str | None, schema: str | N
         query += f" WHERE {where}"
         params.update(args or {})
     return spark.sql(query, args=params)
+
+
+def stored_format(spark: SparkSession, base: str, table: str) -> tuple[str, str]:
+    """Path and file format of a table in a folder, told by its ending: customer.parquet, customer.orc, ..."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(base.rstrip("/"), f"{table}.*")
+    found = sorted(str(status.getPath()) for status in pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or [])
+    if len(found) != 1:
+        raise ValueError(f"{len(found)} tables named {table} in {base}")
+    return found[0], found[0].rsplit(".", 1)[1]

@@ -28,10 +28,6 @@ def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(base, name))
 
 
-def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base, n) for n in names]
-
-
 # Declared schemas of the factory tables as the plant's file catalog and
 # warehouse deliver them. Reading with these avoids schema inference and
 # fixes the types the summaries depend on (exact decimals, local timestamps).
