@@ -7,7 +7,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BIN_BITS = 10  # 1,024 slices of the random order per group
+from lakeward.session import checkpoint_dir
+
+BIN_BITS = 10  # 1,024 slices of the random order at each level
+LEVELS = 3
 
 
 def stratified_sample(df: DataFrame, group: str, key: str, fraction: float, seed: int = 17) -> DataFrame:
@@ -19,25 +22,28 @@ def stratified_sample(df: DataFrame, group: str, key: str, fraction: float, seed
     To find the k lowest without sorting a whole group in one task, scores
     are sliced into 1,024 ordered bins: a small count table per (group, bin)
     tells which bins are taken whole, which are skipped, and the one bin
-    per group that is cut, where only that bin's rows are ranked.
+    per group that is cut. The cut bin is sliced again in the same way, so that
+    only a thousandth of a thousandth of a group is ranked, however large it is.
     """
-    data = df.withColumn("_u", F.xxhash64(F.col(key), F.lit(seed)))
-    data = data.withColumn("_bin", F.shiftrightunsigned(F.col("_u"), 64 - BIN_BITS))
-    counts = data.groupBy(group, "_bin").agg(F.count("*").alias("_c"))
-    whole = Window.partitionBy(group)
-    before = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    checkpoint_dir(df.sparkSession)
     frac = F.lit(Decimal(str(fraction))).cast("decimal(20,10)")
-    plan = (counts
-            .withColumn("_n", F.sum("_c").over(whole))
-            .withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-            .withColumn("_k", F.greatest(F.lit(1), F.round(frac * F.col("_n"), 0).cast("long")))
-            .withColumn("_need", F.col("_k") - F.col("_before"))
-            .where(F.col("_need") > 0)
-            .select(group, "_bin", "_c", "_need"))
-    picked = data.join(plan, [group, "_bin"])
-    take_all = picked.where(F.col("_c") <= F.col("_need"))
-    cut = picked.where(F.col("_c") > F.col("_need"))
-    ranked = cut.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_bin").orderBy("_u", key)))
-    cut_rows = ranked.where(F.col("_r") <= F.col("_need")).drop("_r")
-    cols = df.columns
-    return take_all.select(*cols).unionByName(cut_rows.select(*cols))
+    left = df.withColumn("_u", F.xxhash64(F.col(key), F.lit(seed)))
+    within, taken = [group], None
+    for level in range(1, LEVELS):
+        bin_ = f"_bin{level}"
+        left = left.withColumn(bin_, F.shiftrightunsigned(F.col("_u"), 64 - BIN_BITS * level))
+        wanted = [] if level == 1 else [F.first("_need").alias("_k")]
+        counts = left.groupBy(*within, bin_).agg(F.count("*").alias("_c"), *wanted)
+        if level == 1:
+            size = F.sum("_c").over(Window.partitionBy(group))
+            counts = counts.withColumn("_k", F.greatest(F.lit(1), F.round(frac * size, 0).cast("long")))
+        before = Window.partitionBy(*within).orderBy(bin_).rowsBetween(Window.unboundedPreceding, -1)
+        plan = (counts.withColumn("_need", F.col("_k") - F.coalesce(F.sum("_c").over(before), F.lit(0)))
+                      .where(F.col("_need") > 0).select(*within, bin_, "_c", "_need"))
+        within = [*within, bin_]
+        picked = left.drop("_need").join(plan, within)
+        whole = picked.where(F.col("_c") <= F.col("_need")).select(*df.columns)
+        taken = whole if taken is None else taken.unionByName(whole)
+        left = picked.where(F.col("_c") > F.col("_need")).drop("_c").checkpoint()
+    ranked = left.withColumn("_r", F.row_number().over(Window.partitionBy(*within).orderBy("_u", key)))
+    return taken.unionByName(ranked.where(F.col("_r") <= F.col("_need")).select(*df.columns))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.columns import label
 from lakeward.operators.latest import current_readings, once_per
+from lakeward.session import checkpoint_dir
 from lakeward.sources.tables import read_factory
 
 ROBUST_SCALE = 1.4826  # MAD of a normal distribution is 0.6745 sigma
@@ -113,12 +114,14 @@ def inspection_features(inspections: DataFrame, readings: DataFrame, events: Dat
     return agg
 
 
-def train_failure_model(features: DataFrame, test_share: float = 0.2):
+def train_failure_model(features: DataFrame, test_share: float = 0.2) -> DataFrame:
     """Fit a logistic regression on the earlier inspections; score every inspection.
 
     The split is by time: the last ``test_share`` of inspection times is
-    held out. Returns (scored rows, held-out area under ROC).
+    held out. The features are written down first, as fitting reads them again and again.
     """
+    checkpoint_dir(features.sparkSession)
+    features = features.checkpoint()
     cutoff = features.approxQuantile("inspection_time_s", [1.0 - test_share], 0.001)[0]
     data = features.withColumn("split", F.when(F.col("inspection_time_s") < cutoff, "train").otherwise("test"))
     pipeline = Pipeline(stages=[
@@ -128,12 +131,16 @@ def train_failure_model(features: DataFrame, test_share: float = 0.2):
     ])
     model = pipeline.fit(data.where((F.col("split") == "train") & F.col("failed").isNotNull()))
     scored = model.transform(data)
+    return scored.select("inspection_id", "machine_id", "inspection_time", "failed", *FEATURES, "split",
+                         vector_to_array("probability")[1].alias("failure_probability"))
+
+
+def held_out_auc(scored: DataFrame) -> float | None:
+    """Area under the ROC curve over the held-out inspections; None without any."""
     test = scored.where((F.col("split") == "test") & F.col("failed").isNotNull())
-    auc = BinaryClassificationEvaluator(labelCol="failed", rawPredictionCol="rawPrediction").evaluate(test) \
-        if not test.isEmpty() else None
-    out = scored.select("inspection_id", "machine_id", "inspection_time", "failed", *FEATURES, "split",
-                        vector_to_array("probability")[1].alias("failure_probability"))
-    return out, auc
+    if test.isEmpty():
+        return None
+    return BinaryClassificationEvaluator(labelCol="failed", rawPredictionCol="failure_probability").evaluate(test)
 
 
 def inspection_failure_model(spark: SparkSession, base: str) -> DataFrame:
@@ -143,5 +150,4 @@ def inspection_failure_model(spark: SparkSession, base: str) -> DataFrame:
                                 read_factory(spark, base, "production_events"))
     feats = feats.withColumn("inspection_time_s", F.unix_micros(F.col("inspection_time").cast("timestamp"))
                              .cast("double"))
-    scored, _ = train_failure_model(feats)
-    return scored
+    return train_failure_model(feats)

@@ -13,7 +13,7 @@ from lakeward.session import build_session
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("set TEST_DATA_DIR to the folder of test tables")
     return root
 
 

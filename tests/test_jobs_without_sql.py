@@ -111,7 +111,7 @@ def test_failure_model_scores_every_inspection(spark):
                                        spark.read.parquet(f"{base}/production_events.parquet"))
     feats = feats.withColumn("inspection_time_s", F.unix_micros(F.col("inspection_time").cast("timestamp"))
                              .cast("double"))
-    _, auc = models.train_failure_model(feats)
+    auc = models.held_out_auc(models.train_failure_model(feats))
     assert auc is None or 0.0 <= auc <= 1.0
 
 
@@ -212,7 +212,8 @@ def test_failure_model_learns_a_planted_signal(spark):
                                   "duration_minutes int, description string")
     feats = models.inspection_features(q, r, e).withColumn(
         "inspection_time_s", F.unix_micros(F.col("inspection_time").cast("timestamp")).cast("double"))
-    scored, auc = models.train_failure_model(feats)
+    scored = models.train_failure_model(feats)
+    auc = models.held_out_auc(scored)
     assert auc is not None and auc > 0.9
     assert scored.count() == 400
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.bands import band_label
 from lakeward.functions.columns import half_up_ratio, percent
 from lakeward.functions.identity import slug
+from lakeward.operators import sampling
 from lakeward.operators.grants import grants_in_force
 from lakeward.operators.graph import nearest, reachable, strongly_connected
 from lakeward.operators.latest import current_readings
@@ -271,3 +272,15 @@ def test_hot_key_is_spread_over_several_tasks(spark):
         assert ranked.select(F.spark_partition_id().alias("p")).distinct().count() > 1
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+
+
+def test_sample_is_the_lowest_scores_at_every_depth_of_slicing(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "BIN_BITS", 2)
+    df = spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, id % 30, 0) AS g", "id AS extra")
+    scores = df.withColumn("u", F.shiftrightunsigned(F.xxhash64("id", F.lit(5)), 1)).withColumn("top", F.xxhash64("id", F.lit(5)) < 0).collect()
+    expected = set()
+    for g in {r.g for r in scores}:
+        rows = sorted((r.top, r.u, r.id) for r in scores if r.g == g)
+        expected |= {key for *_, key in rows[:max(1, int(0.07 * len(rows) + 0.5))]}
+    found = stratified_sample(df, "g", "id", 0.07, seed=5).collect()
+    assert {r.id for r in found} == expected and len(found) == len(expected) and all(r.extra == r.id for r in found)
