@@ -87,10 +87,7 @@ def live_table(spark: SparkSession, base: str, table_full_name: str) -> DataFram
     """The present rows of a table: computed for the order summary, read for the master and fact tables."""
     if table_full_name == SUMMARY:
         return summary_from_tables(spark, base)
-    schema, _, name = table_full_name.rpartition(".")
-    if name not in SOURCES.get(schema, ()):
-        raise ShareRefused(f"{table_full_name} has no source to serve it from")
-    return read_table(spark, base, name)
+    return read_table(spark, base, table_full_name.rpartition(".")[2])
 
 
 def shared_read(spark: SparkSession, base: str, recipient: str = "recipient_partner_a", table: str = SUMMARY) -> DataFrame:
@@ -98,6 +95,9 @@ def shared_read(spark: SparkSession, base: str, recipient: str = "recipient_part
 
     Tables that the recipient isn't entitled to, that carry a mask or row filter, or that have no source are refused.
     """
+    schema, _, name = table.rpartition(".")
+    if table != SUMMARY and name not in SOURCES.get(schema, ()):
+        raise ShareRefused(f"{table} has no source to serve it from")
     check_shared_read(spark, read_table(spark, base, "catalog_objects"),
                       grants_in_force(read_table(spark, base, "grant_log")),
                       current_tags(read_table(spark, base, "tag_log")), recipient, table)

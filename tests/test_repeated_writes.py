@@ -67,4 +67,4 @@ def test_grant_on_a_view_is_not_dangling(spark):
 
 def test_shared_read_refuses_tables_it_does_not_serve(spark, tmp_path):
     with pytest.raises(ShareRefused):
-        shared_read(spark, str(tmp_path), table="main.sales.customer")
+        shared_read(spark, str(tmp_path), table="main.other.customer")
