@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from lakeward.llm import piece_tokens
 from lakeward.llm.fingerprints import compare_fingerprints, fingerprint_texts, likeness, update_fingerprint
@@ -42,6 +43,21 @@ def test_shards_are_gapless_even_and_stable(spark, docs):
     assert assign_shards(docs, 3).count() == len(TEXTS) and assign_shards(docs.limit(0), 3).count() == 0
 
 
+def test_shards_equal_a_chain_of_jumps_for_each_key(spark):
+    steps = [F.xxhash64("doc_id", F.lit(k)).alias(str(k)) for k in range(1, 13)]
+    hashes = {r["doc_id"]: r for r in spark.range(400).select(F.col("id").alias("doc_id"), *steps).collect()}
+
+    def shard(key: int, shards: int) -> int:
+        at, target, step = 0, 0, 0
+        while target < shards:
+            at, step = target, step + 1
+            target = int((target + 1) / (((hashes[key][str(step)] % 2 ** 64 >> 11) + 1) / 2 ** 53))
+        return at
+
+    placed = assign_shards(spark.range(400).select(F.col("id").alias("doc_id"), F.lit("t").alias("text")), 11).collect()
+    assert all((r["shard"], r["grown_shard"]) == (shard(r["doc_id"], 11), shard(r["doc_id"], 12)) for r in placed)
+
+
 def test_boundaries_waste_least_padding():
     histogram = [(1, 5), (2, 1), (3, 9), (7, 2), (8, 4), (20, 1), (21, 3)]
     lengths = [length for length, _ in histogram]
@@ -107,6 +123,14 @@ def test_tokens_decode_to_the_text(spark, docs):
     assert tokens[0] != tokens[1] != tokens[2] and len(tokens[0]) < len(tokens[1])
 
 
+def test_without_dropout_tokens_are_those_of_the_model(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    own = SentencePieceProcessor(model_file=model)
+    texts = ["The international understanding of things, 12345 times.", "Été à la plage: über 日本語 text!", "unhappiness unhappiness x", "a" * 50]
+    rows = encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model, dropout=0.0).collect()
+    assert {r["doc_id"]: list(r["tokens"]) for r in rows} == {k: own.encode(text) for k, text in enumerate(texts)}
+
+
 def test_every_occurrence_decides_its_merges(monkeypatch):
     encoder = Encoder(PieceVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), 0.1, 1)
     # Each " a" is one merge, so a tenth of them stay two pieces.
