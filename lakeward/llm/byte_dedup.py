@@ -139,7 +139,8 @@ def indexed(frame: pd.DataFrame, length: int) -> pd.DataFrame:
     """Stretches of repeated window starts (anchor, content, first, last) in one task's cuts."""
     frame = frame.sort_values(["anchor", "content"])
     anchor, copies = frame["anchor"].to_numpy(), frame["copies"].to_numpy()
-    # A cut that occurs more than once stands in the index twice, which is all that matching needs.
+    # A cut that occurs more than once stands in the index twice, which is all that matching needs. The second
+    # ones come in reverse order: matches then end with their cut, so few rounds of sorting tell all suffixes apart.
     size = (frame["text"].map(len).to_numpy() + 1) * copies
     heads = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]))
     loads = np.add.reduceat(size, heads)
@@ -155,7 +156,7 @@ def indexed(frame: pd.DataFrame, length: int) -> pd.DataFrame:
         part = frame.iloc[begin:end]
         texts = list(part["text"])
         again = [t for t, n in zip(texts, part["copies"]) if n > 1]
-        for a, c, hit in zip(part["anchor"], part["content"], repeated_starts(texts + again, length)):
+        for a, c, hit in zip(part["anchor"], part["content"], repeated_starts(texts + again[::-1], length)):
             edges = np.flatnonzero(np.diff(hit, prepend=False, append=False))
             rows += [(a, c, first, last) for first, last in zip(edges[0::2], edges[1::2] - 1)]
     return pd.DataFrame(rows, columns=["anchor", "content", "first", "last"])
