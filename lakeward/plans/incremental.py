@@ -94,12 +94,6 @@ def _zero(names: list[str]) -> list[Column]:
 
 
 READING_MEASURES = ["sensor_warning_count", "sensor_critical_count"]
-ID_BLOCK = 1_000_000
-
-
-def _id_block() -> Column:
-    """Reading ids grouped in blocks; new readings fall in the few newest blocks."""
-    return F.floor(F.col("reading_id") / F.lit(ID_BLOCK)).cast("long")
 OTHER_MEASURES = [c for c in HEALTH_MEASURES if c not in READING_MEASURES]
 
 
@@ -167,8 +161,8 @@ def merge_increments(machines: DataFrame, readings: DataFrame, events: DataFrame
     """Merge daily fact increments (by receipt or event day) into per-machine totals under ``target``.
 
     Layout: ``summary/day=D`` holds, for each machine whose measures changed
-    on D, its totals after D; ``readings/id_block=B/day=D`` the reading
-    versions of D (a run reads only the id blocks its readings touch);
+    on D, its totals after D; ``readings/day=D`` the reading versions of D, of
+    which a run reads only the files that reach into the range of its own reading ids;
     ``increments`` one row per merged day and run (written last, the commit
     record). A run merges the newest merged day again, since more of its facts
     may have arrived, and every day after it (up to ``through``): per-day
@@ -188,9 +182,9 @@ def merge_increments(machines: DataFrame, readings: DataFrame, events: DataFrame
     state = _exists(spark, state_path)
     prior = None
     if state is not None and last is not None:
-        # only the id blocks the pending readings fall in are read (partition pruning)
-        blocks = [r.id_block for r in pending.select(_id_block().alias("id_block")).distinct().collect()]
-        prior = state.where((F.col("day") <= F.lit(last)) & F.col("id_block").isin(blocks))
+        # Ids rise with time, so the file statistics rule out nearly all days before the oldest re-sent reading.
+        lowest, highest = pending.agg(F.min("reading_id"), F.max("reading_id")).first()
+        prior = state.where((F.col("day") <= F.lit(last)) & F.col("reading_id").between(F.lit(lowest), F.lit(highest)))
     daily, current = daily_deltas(pending, events.where(_day_range("event_time", last, through)),
                                   inspections.where(_day_range("inspection_time", last, through)), prior)
     daily = daily.checkpoint()
@@ -207,7 +201,7 @@ def merge_increments(machines: DataFrame, readings: DataFrame, events: DataFrame
         if last is not None:
             totals = totals.where(F.col("day") > F.lit(last))
         overwrite_partitions(totals, summary_path, "day")
-        overwrite_partitions(current.withColumn("id_block", _id_block()), state_path, "id_block", "day")
+        overwrite_partitions(current, state_path, "day")
         days = daily.select("day").distinct().withColumn("committed_at", F.current_timestamp())
         days.write.mode("append").parquet(log_path)
     summary = _exists(spark, summary_path)

@@ -104,6 +104,9 @@ def test_health_merge_resumes_and_reruns(spark):
     assert partial_days > 0
     resumed = _health(spark, target)
     assert_same(resumed, duck(_base()), MACHINE_HEALTH_SUMMARY_SQL)
+    # one folder for each day of receipt, however many readings there are
+    received = read_factory(spark, _base(), "sensor_readings").selectExpr("to_date(received_at) AS day").distinct().count()
+    assert len([f for f in os.listdir(f"{target}/readings") if f.startswith("day=")]) == received
     rerun = _health(spark, target, rerun_from=dt.date(2026, 4, 1))
     assert_same(rerun, duck(_base()), MACHINE_HEALTH_SUMMARY_SQL)
 

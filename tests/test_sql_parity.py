@@ -16,7 +16,7 @@ from compare import assert_same, duck
 
 MODULES = ["streaming.readings", "streaming.alerts", "streaming.audit_feed", "streaming.read_bursts", "orders", "factory", "machine_time", "loading", "constraints", "privileges",
            "tags", "policies", "audit", "incremental", "review", "discovery", "lineage", "sharing",
-           "asset_search", "cohorts", "groups", "disclosure", "reliability"]
+           "asset_search", "baskets", "cohorts", "groups", "disclosure", "reliability"]
 
 
 def _qualified(mod_name: str) -> str:
