@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lakeward.llm import piece_tokens
-from lakeward.llm.fingerprints import compare_fingerprints, fingerprint_texts, likeness, update_fingerprint
+from lakeward.llm.fingerprints import compare_fingerprints, fingerprint_texts, likeness, paragraphs, piece_hashes, update_fingerprint
 from lakeward.llm.html_text import extract_text, visible_text
 from lakeward.llm.language_model import answered, score_texts
 from lakeward.llm.packing import least_padding_boundaries, pack_batches, word_count
 from lakeward.llm.piece_tokens import Encoder, PieceVocabulary, decode_tokens, encode_texts
-from lakeward.llm.quality import document_quality
+from lakeward.llm.quality import document_quality, judged
 from lakeward.llm.sharding import assign_shards
 
 TEXTS = [(1, "The cat sat. The cat ran."), (2, "the CAT sat"), (3, None), (4, ""), (5, "  \n"), (6, "été 日本 😀 a▁b\x00"), (None, "no id"), (2, "the CAT sat")]
@@ -151,6 +151,55 @@ def test_quality_tells_flawed_texts_and_shrinks_sites(spark):
     assert document_quality(docs.limit(0), labels, F.col("site"), F.col("section")).count() == 0
 
 
+def test_site_rates_equal_direct_posteriors(spark):
+    draw = np.random.default_rng(8)
+    sizes = {("big", "a"): 300, ("big", "b"): 200, ("poor", "a"): 250, ("few", None): 2, (None, "a"): 40, ("one", "x"): 1}
+    means = {"big": 0.9, "poor": 0.2, "few": 0.2, None: 0.7, "one": 0.5}
+    rows = [(site, section, float(draw.uniform(means[site] - 0.1, means[site] + 0.1))) for (site, section), n in sizes.items() for _ in range(n)]
+    found = judged(spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, site string, section string, evidence double")).collect()
+    everyone = [row[2] for row in rows]
+    overall = (sum(everyone) + 0.5) / (len(everyone) + 1)
+
+    def weight(groups, priors):
+        """Evidence of a prior, from how far the means of groups lie apart beyond what their noise explains."""
+        large = [(np.array(g), p) for g, p in zip(groups, priors) if len(g) > 1]
+        n = sum(len(g) for g, _ in large)
+        between = max(1e-6, sum(len(g) * (g.mean() - p) ** 2 - g.var(ddof=1) for g, p in large) / n)
+        return max(1.0, sum(len(g) * p * (1 - p) for g, p in large) / n / between - 1)
+
+    by_site = {site: [e for s, _, e in rows if s == site] for site in means}
+    by_section = {key: [e for s, c, e in rows if (s, c) == key] for key in sizes}
+    site_weight = weight(by_site.values(), [overall] * len(by_site))
+    priors = {site: (sum(e) + site_weight * overall) / (len(e) + site_weight) for site, e in by_site.items()}
+    section_weight = weight(by_section.values(), [priors[site] for site, _ in by_section])
+    assert len(found) == len(rows)
+    for r in found:
+        own, site, section = r["evidence"], by_site[r["site"]], by_section[r["site"], r["section"]]
+        site_rate = (sum(site) - own + site_weight * overall) / (len(site) - 1 + site_weight)
+        section_rate = (sum(section) - own + section_weight * site_rate) / (len(section) - 1 + section_weight)
+        odds = section_rate / (1 - section_rate) * own / (1 - own) * (1 - overall) / overall
+        assert (r["site_rate"], r["section_rate"], r["probability"]) == pytest.approx((site_rate, section_rate, odds / (1 + odds)), rel=1e-6)
+    # Two poor documents say less about their site than 250 do.
+    rate = {r["site"]: r["site_rate"] for r in found}
+    assert rate["poor"] < rate["few"] < overall
+
+
+def test_likeness_estimates_the_share_of_common_pieces():
+    draw = random.Random(4)
+    line_of_words = lambda: " ".join("".join(draw.choices("abcdefghijklmnop", k=draw.randint(5, 9))) for _ in range(12))
+    ones, others, shares = [], [], []
+    for kept in np.linspace(0, 1, 60):
+        lines = [line_of_words() for _ in range(80)]
+        changed = [line if draw.random() < kept else line_of_words() for line in lines]
+        pieces = [Counter(piece_hashes([line.encode() for line in paragraphs("\n".join(t))])[0].tolist()) for t in (lines, changed)]
+        ones.append("\n".join(lines))
+        others.append("\n".join(changed))
+        shares.append(2 * (pieces[0] & pieces[1]).total() / (pieces[0].total() + pieces[1].total()))
+    error = likeness(fingerprint_texts(ones), fingerprint_texts(others)) - shares
+    # The lanes tell the number of differing pieces to about a sixth.
+    assert abs(error.mean()) < 0.04 and (np.abs(error) <= 4 / 6 * (1 - np.array(shares))).all() and error.std() < 1 / 6
+
+
 def test_fingerprints_ignore_order_and_follow_edits(spark):
     lines = [f"Paragraph number {k}." for k in range(40)]
     whole, turned, fewer = fingerprint_texts(["\n".join(lines), "\n".join(lines[::-1]), "\n".join(lines[5:])])
