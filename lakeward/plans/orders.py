@@ -71,6 +71,11 @@ def order_summary(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                             .select("o_custkey", "order_count", "units", "total_quantity",
                                     F.coalesce("distinct_suppliers", F.lit(0)).alias("distinct_suppliers"),
                                     F.coalesce("distinct_parts", F.lit(0)).alias("distinct_parts")))
+    return described_customers(measures, customer, nation)
+
+
+def described_customers(measures: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """The summary columns from one row of measures for each customer."""
     cust = customer.select("c_custkey", "c_name", "c_mktsegment", "c_nationkey")
     nat = nation.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("nation"))
     return (measures.withColumnRenamed("o_custkey", "c_custkey")
@@ -123,24 +128,21 @@ def top_revenue_customers(orders: DataFrame, customer: DataFrame, nation: DataFr
     """The k customers with the highest net revenue, with every summary column.
 
     Revenue alone decides the ranking, so it is computed first for all
-    customers (one sum per customer, no distinct counts) and the top k are
-    picked; the distinct supplier and part counts are then computed only for
-    the line items of those k customers, reached by semi-joins.
+    customers (one sum per customer, no distinct counts). The k winning keys then
+    go into the scan of orders as a filter, and one more pass over the line items counts
+    what these customers bought.
     """
-    lines = lineitem.select("l_orderkey", net_units("l_extendedprice", "l_discount").alias("units"))
-    ords = orders.select("o_orderkey", "o_custkey")
-    revenue = (lines.join(ords, lines.l_orderkey == ords.o_orderkey)
-                    .groupBy("o_custkey").agg(F.sum("units").alias("units")))
-    cust = customer.select("c_custkey", "c_nationkey")
-    nat = nation.select(F.col("n_nationkey").alias("c_nationkey"))
-    ranked = (revenue.withColumnRenamed("o_custkey", "c_custkey").join(cust, "c_custkey")
-                     .join(nat, "c_nationkey")
-                     .select("c_custkey", units_to_money(F.col("units")).alias("net_revenue")))
-    best = top_k(ranked, [F.col("net_revenue").desc(), F.col("c_custkey").asc()], k).select("c_custkey")
-    chosen_orders = orders.join(best.select(F.col("c_custkey").alias("o_custkey")), "o_custkey", "left_semi")
-    chosen_customers = customer.join(best, "c_custkey", "left_semi")
-    full = order_summary(chosen_orders, chosen_customers, nation, lineitem)
-    return top_customers(full, k)
+    lines = lineitem.withColumn("units", net_units("l_extendedprice", "l_discount"))
+    of_orders = lambda chosen: lines.join(chosen.select("o_orderkey", "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey")).groupBy("o_custkey")
+    ranked = (of_orders(orders).agg(F.sum("units").alias("units"))
+                               .join(customer.select("c_custkey", "c_nationkey"), F.col("o_custkey") == F.col("c_custkey"))
+                               .join(nation.select(F.col("n_nationkey").alias("c_nationkey")), "c_nationkey")
+                               .select("c_custkey", units_to_money(F.col("units")).alias("net_revenue")))
+    best = [row["c_custkey"] for row in top_customers(ranked, k).collect()]
+    measures = of_orders(orders.where(F.col("o_custkey").isin(best))).agg(
+        F.count_distinct("o_orderkey").alias("order_count"), F.sum("units").alias("units"), F.sum("l_quantity").alias("total_quantity"),
+        F.count_distinct("l_suppkey").alias("distinct_suppliers"), F.count_distinct("l_partkey").alias("distinct_parts"))
+    return top_customers(described_customers(measures, customer, nation), k)
 
 
 def top_customers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
