@@ -22,7 +22,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="lakeward-tests-")
     session = build_session(
         master="local[8]", shuffle_partitions=8,
-        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
+        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "spark-warehouse")})
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
