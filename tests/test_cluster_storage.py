@@ -19,6 +19,7 @@ def erase_some_customers(spark, base):
 
 WRITING_JOBS = [
     loading.conform_production_events,
+    loading.conform_quality_inspections,
 ]
 
 
