@@ -20,6 +20,7 @@ def erase_some_customers(spark, base):
 WRITING_JOBS = [
     loading.conform_production_events,
     loading.conform_quality_inspections,
+    factory.dedup_sensor_readings,
 ]
 
 
