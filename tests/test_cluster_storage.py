@@ -21,6 +21,7 @@ WRITING_JOBS = [
     loading.conform_production_events,
     loading.conform_quality_inspections,
     factory.dedup_sensor_readings,
+    loading.conform_sensor_readings,
 ]
 
 
