@@ -22,6 +22,7 @@ WRITING_JOBS = [
     loading.conform_quality_inspections,
     factory.dedup_sensor_readings,
     loading.conform_sensor_readings,
+    erase_some_customers,
 ]
 
 
