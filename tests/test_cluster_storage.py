@@ -23,6 +23,7 @@ WRITING_JOBS = [
     factory.dedup_sensor_readings,
     loading.conform_sensor_readings,
     erase_some_customers,
+    orders.ingest_order_subset,
 ]
 
 
