@@ -24,6 +24,7 @@ WRITING_JOBS = [
     loading.conform_sensor_readings,
     erase_some_customers,
     orders.ingest_order_subset,
+    tags.governed_read,
 ]
 
 
