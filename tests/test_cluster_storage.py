@@ -25,6 +25,7 @@ WRITING_JOBS = [
     erase_some_customers,
     orders.ingest_order_subset,
     tags.governed_read,
+    loading.load_factory_files,
 ]
 
 
