@@ -26,6 +26,7 @@ WRITING_JOBS = [
     orders.ingest_order_subset,
     tags.governed_read,
     loading.load_factory_files,
+    factory.machine_health_summary,
 ]
 
 
