@@ -27,6 +27,7 @@ WRITING_JOBS = [
     tags.governed_read,
     loading.load_factory_files,
     factory.machine_health_summary,
+    orders.order_analysis_summary,
 ]
 
 
