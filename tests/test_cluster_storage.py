@@ -28,6 +28,7 @@ WRITING_JOBS = [
     loading.load_factory_files,
     factory.machine_health_summary,
     orders.order_analysis_summary,
+    orders.segment_revenue_view,
 ]
 
 
