@@ -27,7 +27,7 @@ from lakeward.functions.columns import label
 from lakeward.operators.latest import latest_by
 from lakeward.session import new_state_dir
 from lakeward.sources.sinks import upsert_partitions
-from lakeward.sources.tables import FACTORY_SCHEMAS, read_factory
+from lakeward.sources.tables import FACTORY_SCHEMAS, read_factory, stream_path
 
 VALID_STATUSES = ("normal", "warning", "critical")
 ID_BLOCK = 1_000_000
@@ -87,7 +87,7 @@ def stream_ingest_readings(spark: SparkSession, base: str, target: str | None =
     A given ``target`` is resumed; without one the stream starts anew.
     """
     target = target or new_state_dir(spark, "stream_readings")
-    query = start_ingest(spark, base, read_factory(spark, base, "machines"), target, glob="sensor_readings.parquet")
+    query = start_ingest(spark, stream_path(base, "sensor_readings"), read_factory(spark, base, "machines"), target)
     query.awaitTermination()
     return readings_table(spark, target)
 
