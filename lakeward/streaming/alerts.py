@@ -20,7 +20,7 @@ from lakeward.functions.columns import label, micros
 from lakeward.operators.latest import latest_by
 from lakeward.session import new_state_dir
 from lakeward.sources.sinks import upsert_partitions
-from lakeward.sources.tables import FACTORY_SCHEMAS
+from lakeward.sources.tables import FACTORY_SCHEMAS, stream_path
 
 LATE_LIMIT_US = 24 * 3_600_000_000
 
@@ -73,7 +73,7 @@ def hourly_counts(spark: SparkSession, target: str) -> DataFrame:
 def stream_critical_alerts_hourly(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Hourly counts over the readings in ``base``. A given ``target`` is resumed; without one the stream starts anew."""
     target = target or new_state_dir(spark, "stream_alerts")
-    start_alerts(spark, base, target, glob="sensor_readings.parquet").awaitTermination()
+    start_alerts(spark, stream_path(base, "sensor_readings"), target).awaitTermination()
     return hourly_counts(spark, target)
 
 

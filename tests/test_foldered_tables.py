@@ -8,12 +8,13 @@ from decimal import Decimal
 import pytest
 
 from lakeward.sources.tables import AUDIT_SCHEMA, FACTORY_SCHEMAS
-from lakeward.streaming import readings
+from lakeward.streaming import alerts, readings
 
 AT = dt.datetime(2026, 5, 1, 12, 0)
 # Each streaming job with the number of rows it has to return.
 JOBS = {
     readings.stream_ingest_readings: 3,
+    alerts.stream_critical_alerts_hourly: 2,
 }
 
 
