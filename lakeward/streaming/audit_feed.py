@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.session import new_state_dir
 from lakeward.sources.sinks import upsert_partitions
-from lakeward.sources.tables import AUDIT_SCHEMA
+from lakeward.sources.tables import AUDIT_SCHEMA, stream_path
 
 CHANGE_ACTIONS = ("updatePermissions", "createShare", "updateShare", "createRecipient")
 ALERT_SCHEMA = "event_id string, event_time timestamp, user string, action_name string, object string"
@@ -56,7 +56,7 @@ def alerts_table(spark: SparkSession, alerts_path: str) -> DataFrame:
 def stream_audit_permission_changes(spark: SparkSession, base: str, alerts_path: str | None = None) -> DataFrame:
     """Alerts of the audit log in ``base``. A given ``alerts_path`` is resumed; without one the feed starts anew."""
     alerts_path = alerts_path or new_state_dir(spark, "permission_alerts")
-    start_feed(spark, base, alerts_path, glob="audit_log.parquet").awaitTermination()
+    start_feed(spark, stream_path(base, "audit_log"), alerts_path).awaitTermination()
     return alerts_table(spark, alerts_path)
 
 
