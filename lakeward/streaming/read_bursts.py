@@ -17,7 +17,7 @@ from lakeward.operators.tags import CURRENT_TAGS_SQL, current_tags
 from lakeward.plans.audit import TABLE_ACTIONS, table_object
 from lakeward.session import new_state_dir
 from lakeward.sources.sinks import overwrite_partitions, upsert_partitions
-from lakeward.sources.tables import AUDIT_SCHEMA, read_table
+from lakeward.sources.tables import AUDIT_SCHEMA, read_table, stream_path
 
 GAP_MINUTES, MIN_TABLES = 30, 2
 PIECE_SCHEMA = "user_email string, first_read timestamp, last_read timestamp, tables array<string>, reads long, day date"
@@ -76,7 +76,7 @@ def read_alerts(spark: SparkSession, target: str, gap_minutes: int = GAP_MINUTES
 def rapid_read_alerts(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Alerts over the audit log in ``base``. A given ``target`` is resumed; without one the stream starts anew."""
     target = target or new_state_dir(spark, "read_alerts")
-    start_read_alerts(spark, base, confidential_tables(read_table(spark, base, "tag_log")), target, glob="audit_log.parquet").awaitTermination()
+    start_read_alerts(spark, stream_path(base, "audit_log"), confidential_tables(read_table(spark, base, "tag_log")), target).awaitTermination()
     return read_alerts(spark, target)
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from lakeward.sources.tables import AUDIT_SCHEMA, FACTORY_SCHEMAS
-from lakeward.streaming import alerts, audit_feed, readings
+from lakeward.streaming import alerts, audit_feed, read_bursts, readings
 
 AT = dt.datetime(2026, 5, 1, 12, 0)
 # Each streaming job with the number of rows it has to return.
@@ -16,6 +16,7 @@ JOBS = {
     audit_feed.stream_audit_permission_changes: 1,
     readings.stream_ingest_readings: 3,
     alerts.stream_critical_alerts_hourly: 2,
+    read_bursts.rapid_read_alerts: 1,
 }
 
 
