@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ REACH = 8
 # Where bytes repeat and no hash is the smallest, pieces end after this many bytes.
 LONGEST_PIECE = 64
 BYTES_AT_ONCE = 1 << 18
+# A batch is taken in slices of so many rows, as only their texts and sums have to be in memory beside it.
+ROWS_AT_ONCE = 256
 
 
 def paragraphs(text: str | None) -> list[str]:
@@ -135,6 +137,18 @@ def likeness(one: Sequence[str], other: Sequence[str]) -> np.ndarray:
     return np.where(same, 1.0, np.clip(1 - differing / np.maximum(n + m, 1), 0, 1))
 
 
+def compare_batch(names: Sequence[str], *texts: pa.Array) -> pa.Array:
+    """Rows of the fields of ``compare_fingerprints``, for its text and the others."""
+    done = []
+    for start in range(0, max(len(texts[0]), 1), ROWS_AT_ONCE):
+        own, *rest = [fingerprint_texts(t[start:start + ROWS_AT_ONCE].to_pylist()) for t in texts]
+        columns = [pa.array(own, pa.string())]
+        for other in rest:
+            columns += [pa.array(other, pa.string()), pa.array(likeness(own, other), pa.float64())]
+        done.append(pa.StructArray.from_arrays(columns, names))
+    return pa.concat_arrays(done)
+
+
 def compare_fingerprints(rows: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
     """Add the fingerprint of ``text`` and, for each other text column, its fingerprint and their likeness.
 
@@ -145,13 +159,9 @@ def compare_fingerprints(rows: DataFrame, text: str, others: Sequence[str]) -> D
     names = ["fingerprint", *[name for other in others for name in (f"{other}_fingerprint", f"near_{other}")]]
     types = ", ".join(f"`{name}` {'double' if name.startswith('near_') else 'string'}" for name in names)
 
-    @F.pandas_udf(types)
-    def compared(*texts: pd.Series) -> pd.DataFrame:
-        own, *rest = [fingerprint_texts(list(t)) for t in texts]
-        columns = [own]
-        for other in rest:
-            columns += [other, likeness(own, other)]
-        return pd.DataFrame(dict(zip(names, columns)))
+    @F.arrow_udf(types)
+    def compared(*texts: pa.Array) -> pa.Array:
+        return compare_batch(names, *texts)
 
     return (rows.withColumn("__compared", compared(text, *others))
                 .withColumns({name: F.col(f"__compared.`{name}`") for name in names}).drop("__compared"))
