@@ -118,18 +118,19 @@ def update_fingerprint(fingerprint: str, inserted: str = "", deleted: str = "")
     return written(*[old + new[:1] - new[1:] for old, new in zip(read([fingerprint]), summed([inserted, deleted]))])[0]
 
 
-def likeness(one: Sequence[str], other: Sequence[str]) -> np.ndarray:
+def likeness(one: Sequence[str], other: Sequence[str], most: int | None = None) -> np.ndarray:
     """The estimated share of pieces that pairs of texts have in common: 1 for equal fingerprints.
 
     If d pieces differ, a lane that takes a share s of all pieces agrees with chance (1 - s)^d. The
-    most likely d is taken, between the difference and the sum of the piece counts.
+    most likely d is taken, between the difference and the sum of the piece counts. The values tried
+    for d reach up to ``most``, which is the largest sum of these pairs unless given.
     """
     if not len(one):
         return np.zeros(0)
     (n, v, a), (m, w, b) = read(one), read(other)
     same = (n == m) & (v == w) & (a == b).all(axis=1)
     agree = (a == b).reshape(-1, LEVELS, LANES).sum(axis=2)
-    most = int((n + m).max())
+    most = int((n + m).max()) if most is None else most
     sizes = np.unique(np.concatenate((np.arange(min(most, 64) + 1), np.geomspace(64, max(64, most), 200).astype(np.int64))))
     chance = np.clip((1 - SHARES)[:, None] ** sizes, 1e-300, 1 - 2.0 ** -40)
     fit = agree @ np.log(chance) + (LANES - agree) @ np.log1p(-chance)
@@ -139,14 +140,15 @@ def likeness(one: Sequence[str], other: Sequence[str]) -> np.ndarray:
 
 def compare_batch(names: Sequence[str], *texts: pa.Array) -> pa.Array:
     """Rows of the fields of ``compare_fingerprints``, for its text and the others."""
-    done = []
-    for start in range(0, max(len(texts[0]), 1), ROWS_AT_ONCE):
-        own, *rest = [fingerprint_texts(t[start:start + ROWS_AT_ONCE].to_pylist()) for t in texts]
-        columns = [pa.array(own, pa.string())]
-        for other in rest:
-            columns += [pa.array(other, pa.string()), pa.array(likeness(own, other), pa.float64())]
-        done.append(pa.StructArray.from_arrays(columns, names))
-    return pa.concat_arrays(done)
+    slices = [slice(start, start + ROWS_AT_ONCE) for start in range(0, len(texts[0]), ROWS_AT_ONCE)]
+    own, *rest = [pa.chunked_array([pa.array(fingerprint_texts(t[part].to_pylist()), pa.string()) for part in slices], pa.string()).combine_chunks()
+                  for t in texts]
+    columns = [own]
+    for other in rest:
+        most = max((int(a.as_py()[:8], 16) + int(b.as_py()[:8], 16) for a, b in zip(own, other)), default=0)
+        near = [likeness(own[part].to_pylist(), other[part].to_pylist(), most) for part in slices]
+        columns += [other, pa.array(np.concatenate([np.zeros(0), *near]))]
+    return pa.StructArray.from_arrays(columns, names)
 
 
 def compare_fingerprints(rows: DataFrame, text: str, others: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from lakeward.llm import fingerprints
 
 
 def test_batches_are_taken_in_slices(monkeypatch):
-    texts = [None if k % 50 == 0 else f"line {k % 300}\nand {k * 7} more words" for k in range(1_000)]
+    texts = [None if k % 50 == 0 else f"line {k % 300}\n" + " ".join(f"and {k * n % 997} more words" for n in range(k % 90)) for k in range(1_000)]
     others = texts[1:] + texts[:1]
     own, other = fingerprints.fingerprint_texts(texts), fingerprints.fingerprint_texts(others)
     expected = list(zip(own, other, fingerprints.likeness(own, other).tolist()))
