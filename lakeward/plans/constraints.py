@@ -82,10 +82,16 @@ CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
     for t, cols in NOT_NULL.items() for c in cols)
 
 
-def duplicate_keys(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
-    """Key values held by two or more rows (rows with a NULL key part are skipped)."""
-    complete = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
-    counted = complete.groupBy(*key).agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)
+def duplicate_keys(df: DataFrame, table_name: str, key: list[str], task_rows: int = 1_000_000) -> DataFrame:
+    """Key values held by two or more rows (rows with a NULL key part are skipped).
+
+    Declared keys hardly repeat, so the counts take as much memory as the rows have keys. Rows are
+    therefore dealt by key over one task for each ``task_rows`` rows, and a task's memory doesn't
+    grow with the table.
+    """
+    complete = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])).select(*key)
+    dealt = complete.repartition(df.count() // task_rows + 1, *key)
+    counted = dealt.groupBy(*key).agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)
     return counted.select(F.lit(table_name).alias("table_name"),
                           F.concat_ws("|", *[F.col(k).cast("string") for k in key]).alias("key_value"),
                           "occurrences")

@@ -19,6 +19,7 @@ from lakeward.operators.latest import current_readings
 from lakeward.operators.ordered import carry_forward, global_rank, top_k, with_neighbour
 from lakeward.operators.sampling import stratified_sample
 from lakeward.operators.tags import current_tags
+from lakeward.plans.constraints import duplicate_keys
 from lakeward.plans.machine_time import rolling_average, run_intervals
 
 T0 = dt.datetime(2026, 3, 1)
@@ -284,3 +285,12 @@ def test_sample_is_the_lowest_scores_at_every_depth_of_slicing(spark, monkeypatc
         expected |= {key for *_, key in rows[:max(1, int(0.07 * len(rows) + 0.5))]}
     found = stratified_sample(df, "g", "id", 0.07, seed=5).collect()
     assert {r.id for r in found} == expected and len(found) == len(expected) and all(r.extra == r.id for r in found)
+
+
+def test_duplicate_keys_bound_the_keys_of_a_task(spark):
+    keys = spark.range(4000).union(spark.range(4000)).union(spark.sql("SELECT CAST(NULL AS BIGINT) FROM range(3)"))
+    found = duplicate_keys(keys, "numbers", ["id"], task_rows=1000)
+    tasks = found.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("keys")).collect()
+    assert sum(t["keys"] for t in tasks) == 4000
+    assert max(t["keys"] for t in tasks) < 1000
+    assert {r.occurrences for r in found.select("occurrences").distinct().collect()} == {2}
